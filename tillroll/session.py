@@ -54,3 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh location under the shared folder for one run's written tables."""
     return os.path.join(shared_dir(spark), "tillroll", *parts, uuid.uuid4().hex)
+
+
+def job_path(spark: SparkSession, kind: str, source: str) -> str:
+    """A stable location under the shared folder for ``kind`` output built from ``source``.
+
+    Re-running a job over the same source writes to the same place, so an
+    overwrite replaces the previous result instead of leaving a second copy.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source else source.encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "tillroll", kind, digest)
