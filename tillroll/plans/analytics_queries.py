@@ -112,3 +112,16 @@ def run_daily_spend_forecast(spark, data_dir) -> DataFrame:
 
 def run_customer_segments(spark, data_dir) -> DataFrame:
     return SG.customer_segments(run_customer_order_summary(spark, data_dir))
+
+
+def run_customer_identity_clusters(spark, data_dir) -> DataFrame:
+    from tillroll.operators.identity import identity_clusters
+
+    return identity_clusters(_t(spark, data_dir).valid("customers"))
+
+
+def run_refund_risk_model(spark, data_dir) -> DataFrame:
+    from tillroll.operators.risk import refund_risk_scores
+
+    t = _t(spark, data_dir)
+    return refund_risk_scores(t.valid("shop_orders"), t.valid("products"), t.valid("shipments"), t.valid("refunds"))
