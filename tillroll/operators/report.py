@@ -108,7 +108,8 @@ def assemble_report(
 
 
 def _nan_to_null(c: Column) -> Column:
-    return F.when(c != "NaN", c)
+    """A bare ``NaN`` written for a missing text reads back as ``NaN`` or ``"NaN"``; make it null."""
+    return F.when(~c.isin("NaN", '"NaN"'), c)
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Documents are written as JSON Lines (one document per line, nulls kept as
 ``null``).  The reader accepts a folder or glob of files holding either
 JSON Lines or one indented document per file: a file whose non-blank lines
 each parse as a JSON object is JSON Lines, any other file is one document.
+A bare ``NaN`` value (written by some JSON encoders for a missing value) is
+read as ``null``.
 """
 
 from __future__ import annotations
@@ -17,17 +19,21 @@ def write_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+def _is_json_object(line):
+    return F.coalesce(F.json_object_keys(line).isNotNull(), F.lit(False))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per report document found under ``path``, as JSON text in column ``doc``."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     files = files.select(F.col("value").alias("text"), F.input_file_name().alias("file"))
     lines = F.filter(F.split(F.col("text"), "\r?\n"), lambda s: F.trim(s) != "")
-    is_object = lambda s: F.coalesce(F.try_parse_json(s).isNotNull() & F.trim(s).startswith("{"), F.lit(False))
     classified = files.select(
         "text",
         lines.alias("lines"),
-        F.forall(lines, is_object).alias("json_lines"),
+        F.forall(lines, _is_json_object).alias("json_lines"),
     )
     per_line = classified.filter(F.col("json_lines")).select(F.explode("lines").alias("doc"))
     whole = classified.filter(~F.col("json_lines") & (F.trim("text") != "")).select(F.col("text").alias("doc"))
-    return per_line.unionByName(whole)
+    docs = per_line.unionByName(whole)
+    return docs.select(F.regexp_replace("doc", r"([:\[,]\s*)-?NaN(?=\s*[,}\]])", "$1null").alias("doc"))
