@@ -104,3 +104,12 @@ def test_identity_clusters_on_real_rows(spark, small_dir):
     expected = _union_find(local)
     got = {r.id: r.cluster_id for r in identity_clusters(customers).collect()}
     assert got == expected
+
+
+def test_one_pass_counts_equal_raw_minus_clean(spark, small_dir):
+    from tillroll.operators import metrics as M
+
+    t = Tables(spark, small_dir)
+    one_pass = M.invalid_record_counts(t.all_raw).first().asDict()
+    two_pass = M.data_quality_metrics(t.all_raw, t.all_valid).first().asDict()
+    assert one_pass == two_pass

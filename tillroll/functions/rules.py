@@ -36,13 +36,21 @@ def uuid_hex(c: Column | str) -> Column:
     """
     c = null_if_missing(c)
     c = F.replace(F.replace(c, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
-    c = F.regexp_replace(c, r"\A[{}]+|[{}]+\z", "")
+    c = F.btrim(c, F.lit("{}"))
     return F.replace(c, F.lit("-"), F.lit(""))
 
 
+_HEX_DIGITS = "0123456789abcdefABCDEF"
+
+
 def is_uuid(c: Column | str) -> Column:
-    """A text that reads as a UUID: 32 hex digits once decorations are removed."""
-    return _false_if_null(uuid_hex(c).rlike(r"\A[0-9a-fA-F]{32}\z"))
+    """A text that reads as a UUID: 32 hex digits once decorations are removed.
+
+    Checked without regular expressions (string replace, trim and translate),
+    as this rule runs on three columns of the largest export.
+    """
+    h = uuid_hex(c)
+    return _false_if_null((F.length(h) == 32) & (F.translate(h, _HEX_DIGITS, "") == ""))
 
 
 def is_email(c: Column | str) -> Column:

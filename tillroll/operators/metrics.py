@@ -145,3 +145,30 @@ def refund_reasons_ranked(analysis: DataFrame) -> DataFrame:
     """
     order = [F.col("total_returns").asc(), F.col("reason").asc()]
     return global_positions(analysis, order, "rank").select("rank", "reason", "total_returns", "total_refund_amount")
+
+
+def invalid_record_counts(raw: dict[str, DataFrame]) -> DataFrame:
+    """The data-quality row computed from the raw exports alone, one pass per table.
+
+    A table's valid row count is the number of distinct ids among rows that
+    pass every rule (deduplication keeps exactly one row per such id), so no
+    deduplicated table has to be built just to be counted.
+    """
+    from tillroll.operators.validation import TABLE_RULES
+
+    parts = []
+    for t in RAW_TABLES:
+        ok = F.lit(True)
+        for _, fn in TABLE_RULES[t].rules:
+            ok = ok & fn()
+        parts.append(raw[t].agg(
+            F.lit(t).alias("t"),
+            (F.count(F.lit(1)) - F.count_distinct(F.when(ok, F.col("id")))).alias("n"),
+        ))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return tagged.agg(
+        *[F.coalesce(F.sum(F.when(F.col("t") == t, F.col("n"))), F.lit(0)).cast("long").alias(INVALID_FIELDS[t])
+          for t in RAW_TABLES]
+    )

@@ -48,8 +48,7 @@ def run_valid_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return M.data_quality_metrics(t.all_raw, t.all_valid)
+    return M.invalid_record_counts(Tables(spark, data_dir).all_raw)
 
 
 def run_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
