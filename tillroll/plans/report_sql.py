@@ -138,3 +138,41 @@ DATA_QUALITY_METRICS_SQL = (
 )
 
 VALID_NAMES_SQL = _WITH_VALID + "SELECT id AS uuid, name FROM valid_customers"
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = (
+    _WITH_VALID + "SELECT id, name FROM valid_customers c WHERE NOT EXISTS "
+    "(SELECT 1 FROM valid_orders o WHERE o.customer_id = c.id)"
+)
+
+UNSHIPPED_ORDERS_SQL = (
+    _WITH_VALID + "SELECT id, customer_id, date FROM valid_orders o WHERE NOT EXISTS "
+    "(SELECT 1 FROM valid_shipments s WHERE s.order_id = o.id)"
+)
+
+CATEGORY_REVENUE_SQL = (
+    _WITH_VALID + "SELECT p.category, CAST(count(*) AS BIGINT) AS orders, sum(o.quantity) AS total_quantity, "
+    "sum(o.quantity * p.price) AS revenue FROM valid_orders o JOIN valid_products p ON o.product_id = p.id "
+    "GROUP BY p.category"
+)
+
+SHIPMENTS_PER_ORDER_SQL = (
+    _WITH_VALID + "SELECT CAST(coalesce(n, 0) AS BIGINT) AS shipment_count, CAST(count(*) AS BIGINT) AS orders "
+    "FROM valid_orders o LEFT JOIN (SELECT order_id, count(*) AS n FROM valid_shipments GROUP BY order_id) s "
+    "ON s.order_id = o.id GROUP BY 1"
+)
+
+FOREIGN_KEY_VIOLATIONS_SQL = (
+    _WITH_VALID
+    + " UNION ALL ".join(
+        f"SELECT '{rel}' AS relation, CAST(count(*) AS BIGINT) AS child_rows, "
+        f"CAST(count_if(NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{key})) AS BIGINT) AS orphan_rows "
+        f"FROM {child} c"
+        for rel, child, key, parent in [
+            ("shop_orders.customer_id -> customers.id", "valid_orders", "customer_id", "valid_customers"),
+            ("shop_orders.product_id -> products.id", "valid_orders", "product_id", "valid_products"),
+            ("shipments.order_id -> shop_orders.id", "valid_shipments", "order_id", "valid_orders"),
+            ("refunds.order_id -> shop_orders.id", "valid_refunds", "order_id", "valid_orders"),
+            ("refunds.product_id -> products.id", "valid_refunds", "product_id", "valid_products"),
+        ]
+    )
+)
