@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.llm.byte_bpe import decode_tokens, encode_texts
 from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.tables import read_table
 
@@ -11,3 +15,15 @@ from tillroll.llm.tables import read_table
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays of its group of equal texts."""
     return exact_groups(read_table(spark, data_dir, "documents"))
+
+
+def run_byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as token count and digests of ids and bytes."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return decode_tokens(tokens, ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
