@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
 from tillroll.llm.exact_dedup import exact_groups
-from tillroll.llm.tables import read_table
+from tillroll.llm.language import identify_languages, language_profiles
+from tillroll.llm.tables import assigned_fold, read_table
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +28,11 @@ def run_byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the four fifths of them that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = assigned_fold("doc_id", 5) == 0
+    profiles = language_profiles(docs.filter(~held_out))
+    return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

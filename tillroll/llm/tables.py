@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.session import work_path
@@ -35,3 +36,23 @@ def lower_ascii(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, UPPER, UPPER.lower())
     )
+
+
+def sampled(rows: DataFrame, key: str, most: int, by: str | None = None) -> DataFrame:
+    """At most ``most`` rows (of each value of ``by``), chosen by a hash of ``key``.
+
+    The choice doesn't depend on how the rows are stored.  It is made on keys
+    alone and its size is bounded, so texts are never shuffled for it.
+    """
+    order = [F.xxhash64(key), F.col(key)]
+    if by is None:
+        chosen = rows.select(key).orderBy(*order).limit(most)
+    else:
+        place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
+        chosen = rows.select(key, by).withColumn("_place", place).filter(F.col("_place") <= most).select(key)
+    return rows.join(F.broadcast(chosen.distinct()), key, "left_semi")
+
+
+def assigned_fold(id_col: str, folds: int) -> Column:
+    """A stable fold number of a row: crc32 of its id's text modulo ``folds``."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(0))

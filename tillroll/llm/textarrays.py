@@ -117,3 +117,27 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
 def array_lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
     """A list column whose row i holds ``values[first[i]:first[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))
+
+
+class HashSet:
+    """Positions of known 64-bit hashes, with a bit table that turns most others away."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.known, self.order = np.sort(hashes), np.argsort(hashes, kind="stable")
+        self.maybe = np.zeros(1 << 18, bool)
+        self.maybe[hashes >> np.uint64(46)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes into ``hashes`` of the known ones, and the position of each in the original array."""
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(46)])
+        if not len(self.known):
+            return at[:0], at[:0]
+        near = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
+        same = self.known[near] == hashes[at]
+        return at[same], self.order[near[same]]
+
+
+def distinct_per_text(text: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (text, value) pairs in order, with their counts; values are below 2**32."""
+    pairs, counts = np.unique(text.astype(np.uint64) << np.uint64(32) | values.astype(np.uint64), return_counts=True)
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), counts
