@@ -53,7 +53,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = rows.filter("part IS NOT NULL").groupBy("depth", "part").agg(
         F.max("id").alias("keep"), F.count(F.lit(1)).alias("size")
     )
-    return rows.join(groups, ["depth", "part"], "left").select(
+    return rows.join(written(groups, "radix-groups").hint("merge"), ["depth", "part"], "left").select(
         F.col("id").alias(id_col),
         F.coalesce("keep", "id").alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
@@ -85,7 +85,8 @@ def _split(level: DataFrame, width: int, first: bool) -> DataFrame:
         .select(F.col("part"), F.col("head"), F.monotonically_increasing_id().alias("next"))
     )
     rows = level.select("id", "part", head.alias("head"), sha.alias("sha"), tail.alias("tail"))
-    joined = rows.join(written(parts, "radix-parts"), ["part", "head"], "left")
+    # The list of parts grows with the corpus: the same shuffle join at every size.
+    joined = rows.join(written(parts, "radix-parts").hint("merge"), ["part", "head"], "left")
     return written(
         joined.select(
             "id",
