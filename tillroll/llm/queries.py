@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
 from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.language import identify_languages, language_profiles
+from tillroll.llm.quality import grade_texts, learn_grades
 from tillroll.llm.tables import assigned_fold, read_table
+from tillroll.llm.toxicity import example_index, score_toxicity
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,27 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = assigned_fold("doc_id", 5) == 0
     profiles = language_profiles(docs.filter(~held_out))
     return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document by its nearest labelled ones; a quarter of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = assigned_fold("doc_id", 4) == 2
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    index = example_index(labels.join(docs.select("doc_id", "text"), "doc_id"), docs)
+    return score_toxicity(docs, index).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected quality grade of every document and whether it is worth keeping.
+
+    Learnt from the rated documents outside fold 2 of 4, which stay for measuring.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = assigned_fold("doc_id", 4) == 2
+    rated = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("grade"))
+    model = learn_grades(rated.join(docs.select("doc_id", "text"), "doc_id"))
+    best = F.coalesce(F.try_element_at("tails", F.lit(-1)), F.lit(1.0))
+    return grade_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "expected_grade", best.alias("score"), (best >= 0.5).alias("kept")
+    )
