@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
 from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.language import identify_languages, language_profiles
+from tillroll.llm.licenses import scan_licenses, word_weights
 from tillroll.llm.quality import grade_texts, learn_grades
 from tillroll.llm.tables import assigned_fold, read_table
 from tillroll.llm.toxicity import example_index, score_toxicity
@@ -62,3 +63,9 @@ def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "expected_grade", best.alias("score"), (best >= 0.5).alias("kept")
     )
+
+
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs, word_weights(docs))
