@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
+from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.language import identify_languages, language_profiles
 from tillroll.llm.licenses import scan_licenses, word_weights
 from tillroll.llm.quality import grade_texts, learn_grades
 from tillroll.llm.tables import assigned_fold, read_table
 from tillroll.llm.toxicity import example_index, score_toxicity
+from tillroll.llm.url_filter import judge_urls
+
+# Which addresses to take ("host/path" -> verdict); the longest rule that fits decides.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +80,13 @@ def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     docs = read_table(spark, data_dir, "documents")
     return scan_licenses(docs, word_weights(docs))
+
+
+def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take or block every page by its address."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that stand in training documents."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
