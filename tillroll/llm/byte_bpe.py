@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 
 from tillroll.llm.textarrays import Slice, slices
 
-SLICE_BYTES = 4 << 20
-CACHED_PIECES = 400_000
+SLICE_BYTES = 1 << 20
+CACHED_PIECES = 200_000
 
 # Character classes.  S1 letters close a contraction alone ('s); R, V, E and L1 spell 're, 've and 'll.
 SPACE, BLANK, DIGIT, SIGN, QUOTE, LETTER, S1, R, V, E, L1 = range(11)
