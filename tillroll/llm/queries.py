@@ -12,6 +12,7 @@ from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.language import identify_languages, language_profiles
 from tillroll.llm.licenses import scan_licenses, word_weights
+from tillroll.llm.ngram_join import near_duplicates
 from tillroll.llm.quality import grade_texts, learn_grades
 from tillroll.llm.tables import assigned_fold, read_table
 from tillroll.llm.toxicity import example_index, score_toxicity
@@ -90,3 +91,8 @@ def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that stand in training documents."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
