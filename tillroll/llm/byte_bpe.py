@@ -28,6 +28,8 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from tillroll.llm.blockmax import spread
+from tillroll.llm.tables import column_types
 from tillroll.llm.textarrays import Slice, slices
 
 SLICE_BYTES = 1 << 20
@@ -166,12 +168,6 @@ def vocabulary(name: str) -> Vocabulary:
     return Vocabulary(SparkFiles.get(name))
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Indexes of all elements of the runs that begin at ``starts`` and have ``sizes``."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def encode(part: Slice, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of a slice, the end offset of each in its text, and each text's first token."""
     starts = piece_starts(part)
@@ -194,8 +190,10 @@ def packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: id, n_tokens, token_ids and token_ends.
+def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_tokens, token_ids, token_ends, and the columns after its first two.
+
+    The first two are doc_id and text.
 
     ``token_ids`` and ``token_ends`` (the byte offset at which each token ends)
     are packed little-endian unsigned 32-bit integers.  A null text counts as
@@ -212,15 +210,13 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
                 ids, ends, first = encode(part, vocab)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.row : part.row + len(part)], pa.array(np.diff(first)), packed(ids, first),
-                     packed(ends, first)],
-                    ["id", "n_tokens", "token_ids", "token_ends"],
+                     packed(ends, first), *batch.slice(part.row, len(part)).columns[2:]],
+                    ["doc_id", "n_tokens", "token_ids", "token_ends", *batch.schema.names[2:]],
                 )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (
-        docs.select(id_col, text_col)
-        .mapInArrow(run, f"id {kind}, n_tokens long, token_ids binary, token_ends binary")
-        .withColumnRenamed("id", id_col)
+    return docs.mapInArrow(
+        run, column_types(docs, "doc_id") + ", n_tokens long, token_ids binary, token_ends binary"
+        + "".join(", " + column_types(docs, c) for c in docs.columns[2:])
     )
 
 
@@ -249,5 +245,4 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
                 decoded = packed(data, np.concatenate([[0], np.cumsum(size)]))
                 yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, decoded binary")
+    return encoded.mapInArrow(run, column_types(encoded, *encoded.columns) + ", decoded binary")

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.blockmax import BlockMaxIndex
 from tillroll.llm.termstats import document_counts
 from tillroll.llm.textarrays import HashSet, Words, mix, slices
 
@@ -34,7 +35,6 @@ LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.5
 LEAST_HALF = 0.25
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-BLOCK = 32
 ITEMS_AT_ONCE = 20_000
 
 
@@ -48,36 +48,23 @@ def shingles(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Inverted index of benchmark items: postings by term and the largest weight per term and block."""
+    """Benchmark items by term, the terms one of which every retrieved item needs, and the items' sequences."""
 
     ids: np.ndarray
     terms: np.ndarray
     heavy: np.ndarray
-    cuts: np.ndarray
-    items: np.ndarray
-    weights: np.ndarray
+    index: BlockMaxIndex
     halves: list[tuple[np.ndarray, np.ndarray]]
     passage: int
 
     def __post_init__(self) -> None:
         self.known, self.telling = HashSet(self.terms), HashSet(self.terms[self.heavy])
-        term = np.repeat(np.arange(len(self.terms)), np.diff(self.cuts))
-        # One entry per term and block; postings are sorted by term and item.
-        pair = term * (1 + len(self.ids) // BLOCK) + self.items // BLOCK
-        first = np.flatnonzero(np.diff(pair, prepend=-1))
-        self.block = self.items[first] // BLOCK
-        self.highest = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
-        self.block_cuts = np.searchsorted(first, self.cuts)
 
     def above(self, terms: np.ndarray) -> np.ndarray:
         """Items whose terms in ``terms`` (distinct) weigh ``LEAST_SCORE`` or more together."""
-        entries = np.concatenate([np.arange(self.block_cuts[t], self.block_cuts[t + 1]) for t in terms])
-        bounds = np.bincount(self.block[entries], weights=self.highest[entries])
-        opened = bounds >= LEAST_SCORE - 1e-9
-        postings = np.concatenate([np.arange(self.cuts[t], self.cuts[t + 1]) for t in terms])
-        postings = postings[opened[self.items[postings] // BLOCK]]
-        scores = np.bincount(self.items[postings], weights=self.weights[postings])
-        return np.flatnonzero(scores >= LEAST_SCORE - 1e-9)
+        least, once = LEAST_SCORE - 1e-9, np.ones(len(terms))
+        opened = self.index.bounds(terms, once) >= least
+        return np.flatnonzero(self.index.scores(terms, once, opened) >= least)
 
     def leaks(self, words: Words, row: int) -> dict[int, float]:
         """Positions of the items that stand in text ``row`` of a slice, and how much of each does."""
@@ -126,8 +113,8 @@ def item_index(items: DataFrame, docs: DataFrame) -> ItemIndex:
     heavy = np.unique(term[order][running - before[item[order]] >= LEAST_SCORE - 1e-9])
     halves = [tuple(np.array_split(np.unique(shingles(x)) if len(x) < 2 * SHINGLE else shingles(x), 2)) for x in lists]
     return ItemIndex(
-        table["item_id"].to_numpy(), terms, heavy, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight,
-        halves, max(int(sizes.max(initial=1)), 1),
+        table["item_id"].to_numpy(), terms, heavy, BlockMaxIndex(term, item, weight, len(terms), len(lists)), halves,
+        max(int(sizes.max(initial=1)), 1),
     )
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import sampled
+from tillroll.llm.tables import sampled_texts
 from tillroll.llm.textarrays import Slice, slices
 
 PROFILE_SIZE = 400
@@ -59,12 +59,14 @@ def ranked(grams: np.ndarray, most: int = PROFILE_SIZE) -> np.ndarray:
 
 
 def language_profiles(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    texts_per_language: int = TEXTS_PER_LANGUAGE,
+    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
 ) -> dict[str, np.ndarray]:
-    """The ranked n-grams of each language, learnt from at most ``texts_per_language`` texts of each."""
-    rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = sampled(rows, id_col, texts_per_language, by=lang_col).select(lang_col, text_col)
+    """The ranked n-grams of each language in ``labelled`` (doc_id, text, lang).
+
+    At most ``texts_per_language`` texts of each are read; rows without a text or language are left out.
+    """
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    chosen = sampled_texts(rows, "lang", texts_per_language).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,10 +97,8 @@ def language_profiles(
     return {lang: np.array([g for _, g in sorted(grams)], np.uint64) for lang, grams in profiles.items()}
 
 
-def identify_languages(
-    docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Per row of ``docs``: id, lang_pred and score.
+def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """Per row of ``docs``: doc_id, lang_pred and score.
 
     ``lang_pred`` is ``und`` (score 0) for a null text, one without a letter, or
     without profiles.  ``score`` runs from 0.5 (the two closest languages tie)
@@ -131,10 +131,8 @@ def identify_languages(
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.row : part.row + len(part)], pa.array([x for x, _ in found], pa.string()),
                      pa.array([x for _, x in found], pa.float64())],
-                    ["id", "lang_pred", "score"],
+                    ["doc_id", "lang_pred", "score"],
                 )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed(
-        "id", id_col
-    )
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")

@@ -14,6 +14,7 @@ from tillroll.llm.language import identify_languages, language_profiles
 from tillroll.llm.licenses import scan_licenses, word_weights
 from tillroll.llm.ngram_join import near_duplicates
 from tillroll.llm.quality import grade_texts, learn_grades
+from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.tables import assigned_fold, read_table
 from tillroll.llm.toxicity import example_index, score_toxicity
 from tillroll.llm.url_filter import judge_urls
@@ -36,7 +37,7 @@ def run_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as token count and digests of ids and bytes."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    tokens = encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    tokens = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return decode_tokens(tokens, ranks).select(
         "doc_id",
         "n_tokens",
@@ -58,8 +59,9 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = assigned_fold("doc_id", 4) == 2
     labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    index = example_index(labels.join(docs.select("doc_id", "text"), "doc_id"), docs)
-    return score_toxicity(docs, index).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+    index = example_index(docs, labels)
+    scored = score_toxicity(docs.select("doc_id", "text"), index)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
 
 
 def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = assigned_fold("doc_id", 4) == 2
     rated = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("grade"))
-    model = learn_grades(rated.join(docs.select("doc_id", "text"), "doc_id"))
+    model = learn_grades(docs, rated)
     best = F.coalesce(F.try_element_at("tails", F.lit(-1)), F.lit(1.0))
     return grade_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "expected_grade", best.alias("score"), (best >= 0.5).alias("kept")
@@ -95,4 +97,13 @@ def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
+def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that repeat anywhere, as counts and a digest."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -26,6 +26,11 @@ def written(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def column_types(df: DataFrame, *columns: str) -> str:
+    """Names and types of columns as a schema text."""
+    return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+
+
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A-Z and nothing else.
 
@@ -38,19 +43,31 @@ def lower_ascii(text: Column | str) -> Column:
     )
 
 
-def sampled(rows: DataFrame, key: str, most: int, by: str | None = None) -> DataFrame:
-    """At most ``most`` rows (of each value of ``by``), chosen by a hash of ``key``.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """doc_id, ``label`` and text of at most ``most`` labelled documents, chosen by a hash of the id.
+
+    The choice is made on ids alone and its size is bounded, so it is broadcast
+    and no text is shuffled.  Rows without id or label are left out; of several
+    labels of one document the largest counts.
+    """
+    known = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", label, "text")
+
+
+def sampled_texts(docs: DataFrame, by: str, most: int) -> DataFrame:
+    """At most ``most`` rows of ``docs`` for each value of ``by``, chosen by a hash of doc_id.
 
-    The choice doesn't depend on how the rows are stored.  It is made on keys
-    alone and its size is bounded, so texts are never shuffled for it.
+    Values with many rows are thinned by the hash first, so that no task ranks
+    more than a few times ``most`` ids.
     """
-    order = [F.xxhash64(key), F.col(key)]
-    if by is None:
-        chosen = rows.select(key).orderBy(*order).limit(most)
-    else:
-        place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
-        chosen = rows.select(key, by).withColumn("_place", place).filter(F.col("_place") <= most).select(key)
-    return rows.join(F.broadcast(chosen.distinct()), key, "left_semi")
+    rank = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    sizes = docs.groupBy(by).agg(F.count(F.lit(1)).alias("size"))
+    thinned = docs.select("doc_id", by, rank.alias("rank")).join(sizes, by).filter(F.col("rank") * F.col("size") < 2 * most)
+    place = F.row_number().over(Window.partitionBy(by).orderBy("rank", "doc_id"))
+    chosen = thinned.withColumn("place", place).filter(F.col("place") <= most).select("doc_id").distinct()
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def assigned_fold(id_col: str, folds: int) -> Column:
