@@ -43,6 +43,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), rf"\A{WS}+|{WS}+\z", "")
 
 
+def folded_text(c: Column | str) -> Column:
+    """Lower case, every run of whitespace as one space, and none at the ends."""
+    return F.lower(strip_ws(F.regexp_replace(col_of(c), f"{WS}+", " ")))
+
+
 def has_text(c: Column | str) -> Column:
     """True when the text holds at least one non-whitespace character (null stays null)."""
     return col_of(c).rlike(rf"[^\t-\r\x{{1c}}-\x{{20}}\x{{85}}\p{{Z}}]")

@@ -13,8 +13,8 @@ aggregations:
 4. repeat until no label changes.
 
 No pairs of customers are ever formed.  The label table is checkpointed to
-the shared folder every few rounds so the lineage stays short and a lost
-executor recomputes at most a few rounds.
+the shared folder in every round so the lineage stays short and a lost
+executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_labels(ids: DataFrame, edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:
+def connected_labels(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id of each connected component of the customer-key graph."""
     labels = ids.select("id", F.col("id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    while True:
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("plabel"))
         step = labels.join(proposed, "id", "left").select(
@@ -48,14 +48,11 @@ def connected_labels(ids: DataFrame, edges: DataFrame, checkpoint_every: int = 1
         parents = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = step.join(parents, "label", "left").select(
             "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+        ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
         if changed.limit(1).count() == 0:
             return jumped
         labels = jumped
-    raise RuntimeError("identity clusters did not converge")
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import folded_text
 from tillroll.operators.ordering import global_positions
 from tillroll.sources.raw import RAW_TABLES
 
@@ -95,6 +96,15 @@ def refund_reason_analysis(refunds: DataFrame) -> DataFrame:
     )
 
 
+def refund_reason_canonical(refunds: DataFrame) -> DataFrame:
+    """Refund counts and amounts per reason, spellings that differ in case or white space taken as one."""
+    return (
+        refunds.filter("reason IS NOT NULL")
+        .groupBy(folded_text("reason").alias("normalized_reason"))
+        .agg(F.count(F.lit(1)).alias("total_returns"), F.sum("refund_amount").alias("total_refund_amount"))
+    )
+
+
 def valid_names(customers: DataFrame) -> DataFrame:
     """Every valid customer's id (as ``uuid``) and name, null names included."""
     return customers.select(F.col("id").alias("uuid"), "name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import rules as R
 from tillroll.functions.repair import scrub, standardize_carrier
-from tillroll.functions.text import WS, has_text, is_missing, null_if_missing, strip_ws
+from tillroll.functions.text import folded_text, has_text, is_missing, null_if_missing
 from tillroll.operators.validation import (
     TABLE_RULES,
     first_failed_rule,
@@ -198,7 +198,7 @@ def carrier_spellings(shipments_raw: DataFrame) -> DataFrame:
 def refund_reason_variants(refunds_raw: DataFrame) -> DataFrame:
     """Reasons grouped by case- and whitespace-insensitive form: distinct spellings and rows."""
     reason = null_if_missing("reason")
-    normalized = F.lower(strip_ws(F.regexp_replace(reason, f"{WS}+", " ")))
+    normalized = folded_text(reason)
     return (
         refunds_raw.select(reason.alias("reason"), normalized.alias("normalized_reason"))
         .filter(F.col("reason").isNotNull() & (F.col("normalized_reason") != ""))

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import analytics as A
+from tillroll.operators import delivery as D
 from tillroll.operators import segments as SG
 from tillroll.operators import timeseries as TS
+from tillroll.operators.metrics import refund_reason_canonical
+from tillroll.operators.order_facts import order_facts
+from tillroll.operators.product_history import product_history
 from tillroll.plans.tables import Tables
+from tillroll.session import job_path
+from tillroll.sources.raw import table_path
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -125,3 +131,34 @@ def run_refund_risk_model(spark, data_dir) -> DataFrame:
 
     t = _t(spark, data_dir)
     return refund_risk_scores(t.valid("shop_orders"), t.valid("products"), t.valid("shipments"), t.valid("refunds"))
+
+
+def run_carrier_delivery_sla(spark, data_dir) -> DataFrame:
+    return D.carrier_delivery_sla(_t(spark, data_dir).valid("shipments"))
+
+
+def run_promised_delivery_rate(spark, data_dir) -> DataFrame:
+    promises = spark.read.parquet(table_path(data_dir, "delivery_promises"))
+    return D.promised_delivery_rate(_t(spark, data_dir).valid("shipments"), promises)
+
+
+def run_refund_reason_canonical(spark, data_dir) -> DataFrame:
+    return refund_reason_canonical(_t(spark, data_dir).valid("refunds"))
+
+
+def _replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` in place of the previous run's table, and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def run_order_facts(spark, data_dir) -> DataFrame:
+    """Write one row per valid order with everything known about it; a rerun replaces the table."""
+    t = _t(spark, data_dir)
+    tables = (t.valid(name) for name in ("shop_orders", "customers", "products", "shipments", "refunds"))
+    return _replaced(order_facts(*tables), job_path(spark, "order_facts", data_dir))
+
+
+def run_product_history(spark, data_dir) -> DataFrame:
+    """Write all versions of all products; a rerun over the same files gives the same table."""
+    return _replaced(product_history(_t(spark, data_dir).raw("products")), job_path(spark, "product_history", data_dir))

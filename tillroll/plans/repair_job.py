@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.repair import repair_amount, repair_date_text, scrub, standardize_carrier
 from tillroll.functions.rules import is_uuid
-from tillroll.functions.text import missing_or_text
+from tillroll.functions.text import has_text
 from tillroll.operators.validation import keep_first
-from tillroll.sources.csv import write_csv
+from tillroll.sources.csv import read_written_csv, write_csv
 from tillroll.sources.raw import BUSINESS_COLUMNS, read_raw
 from tillroll.session import job_path
 
@@ -68,7 +68,7 @@ def repair_refunds(raw: DataFrame, order_ids: DataFrame, product_ids: DataFrame)
     known = checked.join(orders, "order_id", "left_semi").join(products, "product_id", "left_semi")
     amount = repair_amount("refund_amount")
     return (
-        known.filter(missing_or_text("reason") & F.coalesce(amount > 0, F.lit(False)))
+        known.filter((F.col("reason").isNull() | has_text("reason")) & F.coalesce(amount > 0, F.lit(False)))
         .withColumn("refund_amount", amount)
         .select(*REFUND_COLUMNS)
     )
@@ -107,11 +107,11 @@ UNION_COLUMNS = [
 def repair_job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the repair job, then return both repaired tables as one tagged table.
 
-    The rows are the written ones; they are taken from the job's own
-    DataFrames because CSV cannot tell an empty text from a missing value.
+    The rows are read back from the written files, which tell an empty text
+    from a missing value, so each table is repaired once.
     """
-    run_repair_job(spark, data_dir, job_path(spark, "repair", data_dir))
-    shipments, refunds = repaired_tables(spark, data_dir)
+    out = run_repair_job(spark, data_dir, job_path(spark, "repair", data_dir))
+    shipments, refunds = (read_written_csv(spark, out[name]) for name in ("shipments", "refunds"))
     typed = {
         "source": "string", "rec_no": "long", "id": "string", "order_id": "string", "product_id": "string",
         "carrier": "string", "status": "string", "shipment_date": "string", "delivery_date": "string",

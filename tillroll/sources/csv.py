@@ -2,8 +2,8 @@
 
 Reading binds columns by header name and keeps every value as text; the
 pandas NA tokens become null.  Writing keeps values exactly as they are:
-no trimming, empty strings written as empty fields, nulls as empty
-unquoted fields, a header line and no index column.
+no trimming, empty strings written as quoted and nulls as unquoted empty
+fields, a header line and no index column.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "emptyValue": '""',
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -39,6 +39,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_csv` wrote, all columns as text, nulls and empty texts as they were.
+
+    An unquoted empty field takes the null marker, which therefore must be a text that no value has.
+    """
+    options = READ_OPTIONS | {"emptyValue": "", "nullValue": "\u0001null\u0001"}
+    return spark.read.options(**options).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
     """Read CSV with a header; ``columns`` are picked by name, NA tokens become null.
 
