@@ -1,8 +1,7 @@
 """Raw and valid tables of one data directory, built lazily and shared.
 
 The valid tables feed many metrics.  :class:`Tables` builds each at most
-once per instance; :meth:`Tables.persist_valid` marks them for caching when a
-job reads them several times (the report job does).
+once per instance.
 """
 
 from __future__ import annotations
@@ -39,8 +38,3 @@ class Tables:
     @cached_property
     def all_valid(self) -> dict[str, DataFrame]:
         return {t: self.valid(t) for t in RAW_TABLES}
-
-    def persist_valid(self) -> dict[str, DataFrame]:
-        for t in RAW_TABLES:
-            self._valid[t] = self.valid(t).persist()
-        return self.all_valid

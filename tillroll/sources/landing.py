@@ -20,7 +20,9 @@ from tillroll.sources.raw import BUSINESS_COLUMNS, RAW_TABLES, read_raw
 def file_inventory(spark: SparkSession, location: str) -> DataFrame:
     """One row per data file under ``location``: full URI and size in bytes."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return files.select(F.col("path"), F.col("length").alias("size_bytes")).filter(F.col("size_bytes") > 0)
+    name = F.substring_index("path", "/", -1)  # Spark itself lists hidden names that hold a "="
+    listed = files.filter((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
+    return listed.select("path", F.col("length").alias("size_bytes"))
 
 
 def stage_table(raw: DataFrame, table: str) -> DataFrame:

@@ -52,10 +52,6 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
-def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, data_dir, t) for t in RAW_TABLES}
-
-
 def with_row_identity(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw export plus ``_row_file``/``_row_pos``: where each physical row is stored.
 
