@@ -55,6 +55,7 @@ class ItemIndex:
     heavy: np.ndarray
     index: BlockMaxIndex
     halves: list[tuple[np.ndarray, np.ndarray]]
+    sizes: np.ndarray
     passage: int
 
     def __post_init__(self) -> None:
@@ -79,9 +80,10 @@ class ItemIndex:
             _, terms = self.known.find(passage)
             items = self.above(np.unique(terms))
             if len(items):
-                runs = shingles(passage)
+                # An item of fewer words than a sequence must stand there whole.
+                runs = {size: shingles(passage, size) for size in np.unique(self.sizes[items]).tolist()}
                 for item in items.tolist():
-                    held = [np.isin(half, runs) for half in self.halves[item]]
+                    held = [np.isin(half, runs[self.sizes[item]]) for half in self.halves[item]]
                     overlap = float(np.concatenate(held).mean())
                     if overlap >= LEAST_OVERLAP and min(h.mean() for h in held if len(h)) >= LEAST_HALF:
                         found[item] = max(overlap, found.get(item, 0.0))
@@ -114,7 +116,7 @@ def item_index(items: DataFrame, docs: DataFrame) -> ItemIndex:
     halves = [tuple(np.array_split(np.unique(shingles(x)) if len(x) < 2 * SHINGLE else shingles(x), 2)) for x in lists]
     return ItemIndex(
         table["item_id"].to_numpy(), terms, heavy, BlockMaxIndex(term, item, weight, len(terms), len(lists)), halves,
-        max(int(sizes.max(initial=1)), 1),
+        np.minimum(sizes, SHINGLE), max(int(sizes.max(initial=1)), 1),
     )
 
 
