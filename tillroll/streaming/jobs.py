@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.rules import utc_date, utc_hour
 from tillroll.operators.metrics import INVALID_FIELDS
 from tillroll.sources.raw import RAW_TABLES, raw_schema
-from tillroll.streaming.store import FirstRowStore, displaced_rows, path_exists
+from tillroll.streaming.store import FirstRowStore, displaced_rows, has_data
 
 
 def raw_stream(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -172,7 +172,7 @@ def stream_hourly_load_volume(spark: SparkSession, sources: dict[str, str], root
             _batch_partition_writer(path, per_file),
             os.path.join(root, table, "_volume_checkpoint"),
         )
-        if not path_exists(spark, path):
+        if not has_data(spark, path):
             continue
         part = (
             spark.read.parquet(path)

@@ -21,17 +21,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.validation import TABLE_RULES, first_failed_rule, keep_first, rule_flag
 from tillroll.sources.raw import BUSINESS_COLUMNS
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds more than the hidden entries that a write of no rows leaves."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
 
 
 def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -58,8 +61,13 @@ class FirstRowStore:
         return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
 
     def read(self, name: str) -> DataFrame | None:
+        """A stored table without its marker rows, or None as long as it has no data files."""
         p = self.path(name)
-        return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
+        if not has_data(self.spark, p):
+            return None
+        table = self.spark.read.parquet(p)
+        values = [F.col(c).isNotNull() for c in table.columns if c != "bucket"]
+        return table.filter(reduce(Column.__or__, values))
 
     def kept(self) -> DataFrame:
         df = self.read("kept")
@@ -120,8 +128,11 @@ class FirstRowStore:
             staged_kept = self.spark.read.parquet(self.path("staging/kept"))
             overwrite_partitions(staged_kept, self.path("kept"), "bucket")
 
+            # A marker row per touched bucket replaces results that have become empty.
+            markers = staged.select("bucket").distinct()
             for name, fn in (derived or {}).items():
-                overwrite_partitions(fn(staged_kept, staged), self.path(name), "bucket")
+                rows = fn(staged_kept, staged).unionByName(markers, allowMissingColumns=True)
+                overwrite_partitions(rows, self.path(name), "bucket")
         finally:
             flagged.unpersist()
 
