@@ -9,7 +9,7 @@ from tillroll.llm.tables import written
 
 
 def smallest_ids(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, label) for each of ``ids``: the smallest id that ``links`` (id, key) connect it to.
+    """``ids`` with a column label: the smallest id that ``links`` (id, key) connect it to.
 
     In each round every linked id takes the smallest label among its neighbours
     and then the label of that label, which halves long chains.  Only linked
@@ -26,4 +26,4 @@ def smallest_ids(ids: DataFrame, links: DataFrame) -> DataFrame:
                                                           (F.col("near") < F.col("label")).alias("moved")), "components")
         labels = moved.select("id", "label")
         if moved.filter("moved").isEmpty():
-            return ids.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+            return ids.join(labels, "id", "left").select(*ids.columns, F.coalesce("label", "id").alias("label"))

@@ -1,28 +1,37 @@
 """Near duplicates by a prefix-tree join on word n-grams.
 
-A document is the set of its three-word sequences, sorted in one global order:
-by hash, with very common sequences last.  Similar sets must share one of their
-first few elements (the prefix), so only documents that share one are compared,
-and they are compared in a prefix tree, where sets with a common beginning are
-walked together and subtrees that can't reach the needed overlap are pruned.
-
-Sets are compared in two passes, so that texts are not copied once per shared
-element:
-
-1. Equal sets become one.  The rest meet at their first element, where nine of
-   ten similar pairs already do.  The links found join them into groups.
-2. Prefix elements that still bring different groups together are the only
-   places where a link can be missing.  There, all documents outside the most
-   frequent group are looked up among all others.
-
-An element shared by many documents is dealt out over several tasks: in the
-first pass around a common leader, in the second by splitting the most frequent
-group and handing the others to every part.  Neither pass drops a pair.
+A document is the set of its word sequences, in the order of their
+hashes.  Similar sets are found in prefix trees, where sets with a common
+beginning are walked together and subtrees that can't reach the needed overlap
+are pruned.
+
+Which documents share a tree is settled exactly, by counting differences.  Two
+sets with a similarity of 0.9 differ in at most a ninth of the smaller one's
+elements.  Cut into one part more than that, by ranges of the hash, they must
+agree in a whole part, so documents meet under the hashes of their parts.
+Unrelated texts share words but hardly ever all of a part.  At lower similarities
+such parts get too small to tell texts apart.  There the sets are ordered with
+the most common sequences last, and documents meet under their first elements,
+several of which similar sets always share.
+
+Texts are compared in two passes, so that they are not copied once per part:
+
+1. Equal sets become one.  The rest meet once, under the smallest part that
+   they share with anyone.  The links found join them into groups.
+2. Parts that still bring different groups together are the only places where a
+   link can be missing.  Documents connected by such parts are gathered and
+   compared.
+
+A gathering of many documents is dealt out over several tasks: in the first
+pass around a common leader, in the second by splitting the most frequent group
+and handing the others to every task.  Neither pass drops a pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,47 +43,73 @@ from tillroll.llm.prefix_tree import PrefixTree, similar_groups
 from tillroll.llm.tables import written
 from tillroll.llm.textarrays import NOT_SPACE, Slice, mix, slices
 
-SHINGLE = 3
-PERCENT = 90
-# A slice holds a few hundred texts; sequences held by this many of them are counted as candidates for common ones.
-COMMON_IN_SLICE = 4
+SHINGLE = 5
+PERCENT = 80
+# Parts of a set hold this many elements at least, or single elements take their place.
+LEAST_PART = 6
+# Similar large sets share this many of their first elements.  A line or passage in common gives fewer.
+SHARED_ELEMENTS = 12
+# A slice holds a few hundred texts; a sequence in this many of them may be a common one.
+COMMON_IN_SLICE = 3
 COMMON = 50_000
+NONE = np.zeros(0, np.uint64)
+# Sets are cut alike if their sizes lie between the same powers of this ratio.
+SIZE_CLASS = 1.25
 TASK_DOCUMENTS = 2_000
+GATHERED_DOCUMENTS = 10_000
 
 
-def shingle_sets(part: Slice, common: np.ndarray) -> list[np.ndarray]:
-    """The sorted distinct word sequences of each text; those in ``common`` come last.
+@dataclass(frozen=True)
+class Measure:
+    """Words in a sequence, the least similarity in hundredths, and the sequences that sort last."""
 
-    A text of fewer than ``SHINGLE`` words has one sequence, all its words, and one without words none.
+    shingle: int
+    percent: int
+    common: np.ndarray = field(default_factory=lambda: NONE)
+
+    @property
+    def difference(self) -> float:
+        """The largest difference of two similar sets, as a share of the smaller one."""
+        return (100 - self.percent) / self.percent
+
+    @property
+    def by_element(self) -> bool:
+        return self.difference * LEAST_PART > 1
+
+
+def shingle_sets(part: Slice, measure: Measure) -> list[np.ndarray]:
+    """The sorted hashes of the distinct word sequences of each text.
+
+    A text of fewer than ``shingle`` words has one sequence, all its words, and one without words none.
     """
-    words = part.words(NOT_SPACE)
-    factors = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
+    words, length, common = part.words(NOT_SPACE), measure.shingle, measure.common
+    factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
     n = np.diff(words.first)
-    padded = np.append(words.hashes, np.zeros(SHINGLE - 1, np.uint64))
-    runs = sum(padded[i : i + len(words.hashes)] * factors[i] for i in range(SHINGLE))
-    top = np.uint64(1 << 63)
-    runs = mix(runs) & ~top
+    padded = np.append(words.hashes, np.zeros(length - 1, np.uint64))
+    runs = sum(padded[i : i + len(words.hashes)] * factors[i] for i in range(length))
+    runs = mix(runs)
+    if measure.by_element:
+        runs >>= np.uint64(1)
     if len(common) and len(runs):
         near = np.minimum(np.searchsorted(common, runs), len(common) - 1)
-        runs = np.where(common[near] == runs, runs | top, runs)
+        runs = np.where(common[near] == runs, runs | np.uint64(1 << 63), runs)
     sets = []
     for first, size in zip(words.first[:-1].tolist(), n.tolist()):
-        if 0 < size < SHINGLE:
+        if 0 < size < length:
             whole = (words.hashes[first : first + size] * factors[:size]).sum(dtype=np.uint64, keepdims=True)
-            sets.append(mix(whole + np.uint64(size)) & ~top)
+            sets.append(mix(whole + np.uint64(size)))
         else:
-            sets.append(np.unique(runs[first : first + max(size - SHINGLE + 1, 0)]))
+            sets.append(np.unique(runs[first : first + max(size - length + 1, 0)]))
     return sets
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
+def common_shingles(docs: DataFrame, measure: Measure) -> np.ndarray:
     """The most common sequences of the corpus.  They only settle the order, so none is missed or wrong."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
-                sets = shingle_sets(part, np.zeros(0, np.uint64))
-                found, counts = np.unique(np.concatenate(sets), return_counts=True)
+                found, counts = np.unique(np.concatenate(shingle_sets(part, measure)), return_counts=True)
                 often = counts >= COMMON_IN_SLICE
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"]
@@ -85,35 +120,61 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
 
-def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the set, and the elements one of which any similar set shares."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def part_hashes(one: np.ndarray, measure: Measure) -> np.ndarray:
+    """Hashes of which any similar but different set has at least one, too."""
+    share, percent = measure.difference, measure.percent
+    if len(one) * share < 1:
+        return NONE  # so small a set is similar to equal ones only
+    differing = len(one) - -(-percent * len(one) // 100)
+    if measure.by_element:
+        return one[: differing + min(max(len(one) // 20, 1), SHARED_ELEMENTS)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(one + np.uint64(1)), dtype=np.uint64)])
+    found = []
+    # The smaller set of a pair sets the number of parts: this one, or one down to ``percent`` of its size.
+    for level in {int(math.log(size, SIZE_CLASS) + 1e-9) for size in (len(one), -(-percent * len(one) // 100))}:
+        parts = int(SIZE_CLASS ** (level + 1) * share + 1e-9) + 1
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+        cuts = np.concatenate([[0], np.searchsorted(one, edges), [len(one)]])
+        full = np.flatnonzero(np.diff(cuts))
+        found.append(mix(sums[cuts[full + 1]] - sums[cuts[full]] + mix(np.uint64(parts << 32) + full.astype(np.uint64))))
+        if len(full) < parts:
+            # The part that agrees may be an empty one.  Then both sets come here and share an early element.
+            found.append(one[: differing + 1])
+    return np.unique(np.concatenate(found))
+
+
+def _sketches(docs: DataFrame, measure: Measure) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit key of the set, and its part hashes."""
+    shared = docs.sparkSession.sparkContext.broadcast(measure)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 sets = shingle_sets(part, shared.value)
                 keys = [mix(s).sum(dtype=np.uint64).tobytes() + mix(~s).sum(dtype=np.uint64).tobytes() for s in sets]
-                heads = [s[: len(s) - (PERCENT * len(s) + 99) // 100 + 1].view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.row : part.row + len(part)], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys, pa.binary()), pa.array(heads, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "key", "prefix"],
+                     pa.array(keys, pa.binary()),
+                     pa.array([part_hashes(s, shared.value).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "key", "parts"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, key binary, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, key binary, parts array<long>")
 
 
 Group = list[tuple[int, bool, np.ndarray]]
+Links = Callable[[Group, int], Iterator[tuple[int, int]]]
 
 
-def _compare(rows: DataFrame, common: np.ndarray, links_of: Callable[[Group], Iterator[tuple[int, int]]]) -> DataFrame:
-    """Links (id, key) found by ``links_of`` among rows (element, part, id, asks, text) of one element and part."""
-    shared = rows.sparkSession.sparkContext.broadcast(common)
+def _compare(rows: DataFrame, measure: Measure, links_of: Links) -> DataFrame:
+    """Links (id, key) found by ``links_of`` among rows (part, task, id, asks, text) of one part and task."""
+    shared = rows.sparkSession.sparkContext.broadcast(measure)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = shared.value
+
         def links(group: Group) -> pa.RecordBatch:
-            pairs = list(links_of(group)) if len(group) > 1 else []
+            pairs = list(links_of(group, measure.percent)) if len(group) > 1 else []
             return pa.RecordBatch.from_arrays(
                 [pa.array([a for a, _ in pairs], pa.int64()), pa.array([b for _, b in pairs], pa.int64())], ["id", "key"]
             )
@@ -123,75 +184,104 @@ def _compare(rows: DataFrame, common: np.ndarray, links_of: Callable[[Group], It
             places = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             ids, asks = batch.column(2).to_pylist(), batch.column(3).to_pylist()
             for part in slices(batch.column(4)):
-                for row, one in enumerate(shingle_sets(part, shared.value), part.row):
+                for row, one in enumerate(shingle_sets(part, measure), part.row):
                     if places[row] != held:
                         yield links(group)
                         held, group = places[row], []
                     group.append((ids[row], asks[row], one))
         yield links(group)
 
-    spread = rows.repartition("element", "part").sortWithinPartitions("element", "part", "id")
-    return spread.select("element", "part", "id", "asks", "text").mapInArrow(run, "id long, key long")
+    spread = rows.repartition("part", "task").sortWithinPartitions("part", "task", "id")
+    return spread.select("part", "task", "id", "asks", "text").mapInArrow(run, "id long, key long")
 
 
-def _first_links(group: Group) -> Iterator[tuple[int, int]]:
-    for i, first in enumerate(similar_groups([one for _, _, one in group], PERCENT)):
+def _first_links(group: Group, percent: int) -> Iterator[tuple[int, int]]:
+    for i, first in enumerate(similar_groups([one for _, _, one in group], percent)):
         if i != first:
             yield group[i][0], group[first][0]
 
 
-def _missing_links(group: Group) -> Iterator[tuple[int, int]]:
-    if any(asks for _, asks, _ in group):
-        tree = PrefixTree([one for _, _, one in group], PERCENT)
+def _missing_links(group: Group, percent: int) -> Iterator[tuple[int, int]]:
+    if all(asks for _, asks, _ in group):  # the gathering is complete
+        yield from _first_links(group, percent)
+    elif any(asks for _, asks, _ in group):
+        tree = PrefixTree([one for _, _, one in group], percent)
         for id_, asks, one in group:
             if asks:
                 yield from ((id_, group[i][0]) for i in tree.similar(one) if group[i][0] != id_)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _unsettled(labelled: DataFrame, classes: DataFrame, measure: Measure) -> DataFrame:
+    """The rows (part, id, label) whose part brings different groups together.
+
+    Where single elements are shared, a document also needs as many of them as
+    any similar set of at least ``percent`` of its size would share.
+    """
+    def mixed(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+        return rows.join(parts.select("part"), "part")
+
+    rows = mixed(labelled)
+    if not measure.by_element:
+        return rows
+    smaller = F.floor(F.ceil(F.col("size") * measure.percent / 100) / 20)
+    least = F.greatest(F.lit(1), F.least(smaller, F.lit(SHARED_ELEMENTS)))
+    enough = rows.groupBy("id").count().join(classes.select("id", "size"), "id").filter(F.col("count") >= least)
+    return mixed(rows.join(enough.select("id"), "id"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
-    Documents whose sets have a Jaccard similarity of ``PERCENT`` hundredths or
-    more are linked; ``component_id`` is the smallest doc_id reachable by links.
+    Documents whose sets of ``shingle``-word sequences have a Jaccard similarity
+    of ``percent`` hundredths or more are linked; ``component_id`` is the smallest doc_id reachable by links.
     A null or empty text has no sequences and is linked with nothing.  Rows
     that repeat a doc_id belong to one component; a null doc_id gives null.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    common = common_shingles(docs)
-    sketches = written(_prefixes(docs, common), "ngram-prefixes")
+    measure = Measure(shingle, percent)
+    if measure.by_element:
+        measure = replace(measure, common=common_shingles(docs, measure))
+    sketches = written(_sketches(docs, measure), "ngram-sketches")
     sets = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are one: the smallest id stands for all.
-    classes = written(sets.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix")), "ngram-sets")
-    elements = classes.select("id", F.posexplode("prefix").alias("place", "element"))
-    often = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("element")
-    meeting = written(elements.join(often.hint("merge"), "element"), "ngram-meetings")
+    classes = written(sets.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("parts").alias("parts"),
+                                                F.first("n_shingles").alias("size")), "ngram-sets")
+    parts = classes.select("id", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").count().filter("count > 1").select("part")
+    meeting = written(parts.join(written(shared, "ngram-parts").hint("merge"), "part"), "ngram-meetings")
     texts = written(
         docs.join(meeting.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id")
         .select(F.col("doc_id").alias("id"), "text").dropDuplicates(["id"]),
         "ngram-texts",
     )
 
-    first = meeting.filter("place = 0")
-    counts = first.groupBy("element").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("leader")).filter("n > 1")
-    parts = F.ceil(F.col("n") / TASK_DOCUMENTS).cast("int")
-    own = F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))
-    every = F.sequence(F.lit(0), parts - 1)
-    rows = first.join(counts, "element").select(
-        "element", "id", F.lit(True).alias("asks"),
-        F.explode(F.when(F.col("id") == F.col("leader"), every).otherwise(own)).alias("part"),
+    first = meeting.groupBy("id").agg(F.min("part").alias("part"))
+    counts = first.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("leader")).filter("n > 1")
+    tasks = F.ceil(F.col("n") / TASK_DOCUMENTS).cast("int")
+    own = F.array(F.pmod(F.xxhash64("id"), tasks).cast("int"))
+    every = F.sequence(F.lit(0), tasks - 1)
+    rows = first.join(counts, "part").select(
+        "part", "id", F.lit(True).alias("asks"),
+        F.explode(F.when(F.col("id") == F.col("leader"), every).otherwise(own)).alias("task"),
     )
-    links = written(_compare(rows.join(texts.hint("merge"), "id"), common, _first_links), "ngram-links")
+    links = written(_compare(rows.join(texts.hint("merge"), "id"), measure, _first_links), "ngram-links")
     groups = smallest_ids(classes.select("id"), links)
 
-    labelled = meeting.select("element", "id").join(groups.hint("merge"), "id")
-    mixed = labelled.groupBy("element").agg(
-        F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")
-    ).filter("low < high")
-    rows = labelled.join(mixed, "element").select(
-        "element", "id", (F.col("label") != F.col("main")).alias("asks"),
-        F.explode(F.when(F.col("label") == F.col("main"), own).otherwise(every)).alias("part"),
+    labelled = written(_unsettled(meeting.join(groups.hint("merge"), "id"), classes, measure), "ngram-unsettled")
+    nearest = labelled.groupBy("part").agg(F.min("id").alias("key"))
+    gathered = smallest_ids(
+        labelled.select("id", F.col("label").alias("group")).distinct(),
+        labelled.join(nearest, "part").filter("id <> key").select("id", "key"),
+    ).withColumnRenamed("label", "part")
+    sizes = gathered.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.mode("group").alias("main"))
+    tasks = F.ceil(F.col("n") / GATHERED_DOCUMENTS).cast("int")
+    own, every = F.array(F.pmod(F.xxhash64("id"), tasks).cast("int")), F.sequence(F.lit(0), tasks - 1)
+    rows = gathered.join(sizes, "part").select(
+        "part", "id", ((tasks == 1) | (F.col("group") != F.col("main"))).alias("asks"),
+        F.explode(F.when(F.col("group") == F.col("main"), own).otherwise(every)).alias("task"),
     )
-    more = written(_compare(rows.join(texts.hint("merge"), "id"), common, _missing_links), "ngram-links")
+    more = written(_compare(rows.join(texts.hint("merge"), "id"), measure, _missing_links), "ngram-links")
     groups = smallest_ids(classes.select("id"), links.union(more).distinct())
 
     labels = classes.select("key", "id").join(groups.hint("merge"), "id").select("key", "label")
