@@ -15,9 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillroll.llm.tables import sampled
+from tillroll.llm.tables import labelled_texts
 from tillroll.llm.textarrays import Slice, distinct_per_text, slices
 
 FEATURES = 1 << 15
@@ -101,8 +100,8 @@ def fit_grades(text: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
     return GradeModel(grades.tolist(), at[:FEATURES], thresholds)
 
 
-def learn_grades(rated: DataFrame, most: int = RATED_TEXTS) -> GradeModel:
-    """Fit on at most ``most`` rows of ``rated`` (doc_id, text, grade); rows without id or grade are left out."""
+def learn_grades(docs: DataFrame, ratings: DataFrame, most: int = RATED_TEXTS) -> GradeModel:
+    """Fit on at most ``most`` of the documents that ``ratings`` (doc_id, grade) rate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,8 +115,7 @@ def learn_grades(rated: DataFrame, most: int = RATED_TEXTS) -> GradeModel:
                     ["doc_id", "grade", "feature", "value"],
                 )
 
-    rows = sampled(rated.filter("doc_id IS NOT NULL AND grade IS NOT NULL"), "doc_id", most)
-    rows = rows.select("doc_id", F.col("grade").cast("int").alias("grade"), "text")
+    rows = labelled_texts(docs, ratings, "grade", most)
     found = rows.mapInArrow(run, "doc_id long, grade int, feature array<int>, value array<float>").toArrow()
     found = found.sort_by("doc_id").combine_chunks()
     sizes = found["feature"].combine_chunks().value_lengths().to_numpy() if len(found) else np.zeros(0, int)
