@@ -151,12 +151,32 @@ def _surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, "block long, doc_id long, start long, before int, around binary")
 
 
-def _equal_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """(doc_id, start, stop) of what repeats around the blocks of a batch that holds all places of its blocks."""
-    block = batch.column(0).to_numpy().view(np.uint64)
-    start, before = batch.column(2).to_numpy(), batch.column(3).to_numpy().astype(np.int64)
-    keys, rows, shifts = [], [], []
-    for part in slices(batch.column(4)):
+def _keyed(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Places with a key of what surrounds them, and each distinct surrounding once."""
+    block, before = batch.column(0).to_numpy().view(np.uint64), batch.column(3).to_numpy().astype(np.uint64)
+    hashes = [p.substring_hashes(p.data, p.offsets[:-1], p.offsets[1:]) for p in slices(batch.column(4))]
+    keys = mix(np.concatenate([np.zeros(0, np.uint64), *hashes]) + mix(block + before))
+    column = pa.array(keys.view(np.int64))
+    places = pa.RecordBatch.from_arrays([*batch.columns[:3], column], ["block", "doc_id", "start", "key"])
+    return places, _distinct(pa.RecordBatch.from_arrays([batch.column(0), column, *batch.columns[3:]],
+                                                        ["block", "key", "before", "around"]))
+
+
+def _distinct(around: pa.RecordBatch) -> pa.RecordBatch:
+    _, first = np.unique(around.column(1).to_numpy(), return_index=True)
+    return around.take(pa.array(np.sort(first)))
+
+
+def _equal_windows(places: pa.RecordBatch, around: pa.RecordBatch) -> pa.RecordBatch:
+    """(doc_id, start, stop) of what repeats at ``places``, which are all those of their blocks.
+
+    Each distinct surrounding is compared once; one that several places share repeats wherever it is long enough.
+    """
+    known, n = np.unique(places.column(3).to_numpy(), return_counts=True)
+    shared = n[np.searchsorted(known, around.column(1).to_numpy())] > 1
+    block, before = around.column(0).to_numpy().view(np.uint64), around.column(2).to_numpy().astype(np.int64)
+    keys, rows, shifts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for part in slices(around.column(3)):
         if len(part.data) < BLOCK:
             continue
         hashes = _window_hashes(part.data, BLOCK)
@@ -169,21 +189,24 @@ def _equal_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys.append(mix(hashes[inside] + mix(block[row] + shift.astype(np.uint64))))
         rows.append(row)
         shifts.append(shift)
-    if not keys:
-        return pa.RecordBatch.from_arrays([batch.column(0)[:0]] * 3, ["doc_id", "start", "stop"])
     keys, rows, shifts = np.concatenate(keys), np.concatenate(rows), np.concatenate(shifts)
     order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
-    again = np.zeros(len(keys), bool)
+    again = shared[rows]
     again[order[1:][same]] = again[order[:-1][same]] = True
     rows, shifts = rows[again], shifts[again]
     # Strings around one block overlap, so the first and the last of a place span all of them.
     first = np.flatnonzero(np.diff(rows, prepend=-1))
-    last = np.append(first[1:], len(rows)) - 1
-    held = rows[first]
+    last = np.append(first, len(rows))[1:] - 1
+    found = around.column(1).to_numpy()[rows[first]]
+    order = np.argsort(found)
+    at = np.searchsorted(found[order], places.column(3).to_numpy())
+    held = np.flatnonzero(np.append(found[order], 0)[at] == places.column(3).to_numpy()) if len(found) else at[:0]
+    held = held[at[held] < len(found)]
+    span, start = order[at[held]], places.column(2).to_numpy()[held]
     return pa.RecordBatch.from_arrays(
-        [batch.column(1).take(pa.array(held)), pa.array(start[held] + shifts[first]),
-         pa.array(start[held] + shifts[last] + LENGTH)],
+        [places.column(1).take(pa.array(held)), pa.array(start + shifts[first][span]),
+         pa.array(start + shifts[last][span] + LENGTH)],
         ["doc_id", "start", "stop"],
     )
 
@@ -192,18 +215,21 @@ def repeated_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
     """(doc_id, start, stop) of strings of ``LENGTH`` bytes or more that also start elsewhere; spans may overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            if held is not None:
-                batch = pa.concat_batches([held, batch])
+            if not batch.num_rows:
+                continue
+            both = list(_keyed(batch))
+            if held:
+                both = [pa.concat_batches(x) for x in zip(held, both)]
+                both[1] = _distinct(both[1])
             # Places of the last block may go on in the next batch.
-            blocks = batch.column(0).to_numpy()
-            full = int(np.searchsorted(blocks, blocks[-1])) if len(blocks) else 0
-            held = batch.slice(full)
-            if full:
-                yield _equal_windows(batch.slice(0, full))
-        if held is not None and held.num_rows:
-            yield _equal_windows(held)
+            full = [int(np.searchsorted(x.column(0).to_numpy(), batch.column(0)[-1].as_py())) for x in both]
+            held = [x.slice(at) for x, at in zip(both, full)]
+            if full[0]:
+                yield _equal_windows(*(x.slice(0, at) for x, at in zip(both, full)))
+        if held:
+            yield _equal_windows(*held)
 
     around = _surroundings(texts, places).repartition("block").sortWithinPartitions("block")
     return around.mapInArrow(run, "doc_id long, start long, stop long")
