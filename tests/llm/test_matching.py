@@ -36,6 +36,19 @@ def test_licenses_match_brute_force(spark):
     assert scan_licenses(docs.limit(0), word_weights(docs.limit(0))).count() == 0
 
 
+def test_short_forms_of_licence_names_are_found(spark):
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "cc", "Text: CC-BY-SA-3.0": "cc", "(CC BY)": "cc", "CC0 1.0 Universal": "cc",
+        "Creative Commons Attribution 4.0 International": "cc", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "released under GPLv2": "gpl", "license = Apache-2.0": "apache", "BSD-3-Clause": "bsd", "MPL-2.0 or ISC License": "isc,mpl",
+        "a copy (cc) goes to the office by post": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in scan_licenses(docs, word_weights(docs)).collect()}
+    assert [rows[i].labels for i in range(len(notices))] == list(notices.values())
+    assert all((r.score == 1) == bool(r.labels) and r.n_base == 0 for r in rows.values())
+
+
 def test_key_phrases_stand_in_their_wording():
     assert all(f" {s.phrase} " in f" {s.wording} " for s in STATEMENTS)
 

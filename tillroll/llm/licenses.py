@@ -48,6 +48,19 @@ STATEMENTS = [
     Statement("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
     Statement("isc", "permission to use copy modify and or distribute this software",
               "permission to use copy modify and or distribute this software for any purpose"),
+    # Short forms as they stand in notices and package files; "cc by" also begins cc by nc, cc by sa and cc by nd.
+    *(
+        Statement(label, phrase, phrase)
+        for label, phrases in {
+            "cc": ["cc by", "cc0", "creative commons attribution", "creative commons zero"],
+            "gpl": ["gnu gpl", "gpl 2 0", "gpl 3 0", "gplv2", "gplv3"],
+            "apache": ["apache 2 0"],
+            "bsd": ["bsd license", "bsd 2 clause", "bsd 3 clause"],
+            "mpl": ["mpl 2 0"],
+            "isc": ["isc license"],
+        }.items()
+        for phrase in phrases
+    ),
 ]
 VOCABULARY = sorted({word for s in STATEMENTS for word in s.wording.split()})
 
