@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import decontaminate
 from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.licenses import STATEMENTS, scan_licenses, word_weights
+from tillroll.llm.textarrays import slices
 from tillroll.llm.url_filter import HostWords, judge_urls
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -73,6 +75,27 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, monkeypatch, at_once)
     assert sorted((r.doc_id, r.item_id) for r in found) == [(10, 1), (10, 2), (13, 3), (17, 6)]
 
 
+def test_leaks_are_found_within_paragraphs_without_spaces(spark):
+    items = ["哪一颗行星的冬天最长？第四颗行星的雪九十年不化。", "港で一番大きな船はどれですか。白い帆の船です。",
+             "ดาวดวงใดมีฤดูหนาวยาวนานที่สุด ดาวดวงที่สี่", "où est le voilier blanc du port ?"]
+    around = ["今天的天气很好，我们去公园散步，", "昨日は雨だったので家で本を読みました。", "วันนี้อากาศดีมากเราไปเดินเล่น", "Il demande : «"]
+    docs = [(i, a + item + a) for i, (a, item) in enumerate(zip(around, items))] + [(10 + i, a * 3) for i, a in enumerate(around)]
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, i, 1.0) for i in range(len(items))]
+
+
+def test_words_follow_the_characters_of_every_script():
+    texts = ["Été 2x—“ok”", "", "a中文b，c", "é", "𠀀𠀁 नमस्ते한국", None, "ไทย"]
+    words = [["Été", "2x", "ok"], [], ["a", "中", "文", "b", "c"], ["é"], ["𠀀", "𠀁", "नमस्ते한국"], [], ["ไ", "ท", "ย"]]
+    (part,) = slices(pa.array(texts))
+    found = part.unicode_words()
+    cut = [bytes(part.data[a:b]).decode() for a, b in zip(found.starts, found.ends)]
+    assert [cut[a:b] for a, b in zip(found.first[:-1], found.first[1:])] == words
+
+
 def test_leaks_of_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

@@ -12,7 +12,9 @@ reaches the threshold are opened.
 
 A retrieved item counts as leaked if enough of its five-word sequences stand in
 the passage, from its first half (the question) as well as from its second
-(the answer).
+(the answer).  In scripts written without spaces, such as Chinese and Thai,
+each character counts as a word, so an item is found in the middle of a
+paragraph too.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.blockmax import BlockMaxIndex
 from tillroll.llm.termstats import document_counts
-from tillroll.llm.textarrays import HashSet, Words, mix, slices
+from tillroll.llm.textarrays import HashSet, Slice, Words, mix, slices
 
 SHINGLE = 5
 LEAST_SCORE = 0.5
@@ -38,6 +40,12 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 ITEMS_AT_ONCE = 20_000
 
 
+def word_terms(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a slice and the text each belongs to."""
+    words = part.unicode_words()
+    return words.hashes, words.text
+
+
 def shingles(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     """A hash of every run of ``size`` words, or one of all words if there are fewer."""
     size = min(size, len(hashes))
@@ -96,12 +104,12 @@ def item_index(items: DataFrame, docs: DataFrame) -> ItemIndex:
     texts = table["text"].combine_chunks().cast(pa.string()) if len(table) else pa.array([], pa.string())
     lists = []
     for part in slices(texts):
-        words = part.words()
+        words = part.unicode_words()
         lists += [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
     sizes = np.array([len(x) for x in lists], np.int64)
     terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *lists]), return_inverse=True)
     total = docs.count()
-    seen = document_counts(docs, terms)
+    seen = document_counts(docs, terms, word_terms)
     idf = np.log(1 + (total - seen + 0.5).clip(0.5) / (seen + 0.5))
     pairs, counts = np.unique(term * max(len(lists), 1) + np.repeat(np.arange(len(lists)), sizes), return_counts=True)
     term, item = pairs // max(len(lists), 1), pairs % max(len(lists), 1)
@@ -144,7 +152,7 @@ def _find(docs: DataFrame, index: ItemIndex) -> DataFrame:
         for batch in batches:
             rows, items, overlaps = [], [], []
             for part in slices(batch.column(1)):
-                words = part.words()
+                words = part.unicode_words()
                 at, _ = index.telling.find(words.hashes)
                 for row in np.unique(words.text[at]).tolist():
                     for item, overlap in index.leaks(words, row).items():

@@ -7,9 +7,10 @@ small: their size follows ``SLICE_BYTES`` or one text, whichever is larger.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,23 @@ def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 # Letters, digits and every byte of a character beyond ASCII; case is folded before the test.
 WORD = byte_set((48, 57), (97, 122), (128, 255))
 NOT_SPACE = ~byte_set((9, 13), (32, 32))
+# Blocks of scripts written without spaces between words: Thai to Myanmar, Khmer, Tai scripts, Balinese,
+# kana and Bopomofo, Han, Yi, Javanese, Tai Viet, and the supplements of these.
+UNSPACED = [
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007),
+    (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+]
+APART, JOINED, ALONE = range(3)
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """For every code point: ``APART`` from words, ``JOINED`` with its neighbours, or a word ``ALONE``."""
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)], np.uint8)
+    for low, high in UNSPACED:
+        kinds[low : high + 1] *= ALONE
+    return kinds
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,11 +105,36 @@ class Slice:
     def words(self, table: np.ndarray = WORD, fold: bool = True) -> Words:
         """Runs of the bytes in ``table``, with A-Z lower-cased first where ``fold``."""
         data = LOWER[self.data] if fold else self.data
-        inside = table[data]
+        return self._runs(data, table[data], self.offsets[1:-1])
+
+    def unicode_words(self) -> Words:
+        """Runs of letters, marks and digits of any script, with A-Z lower-cased first.
+
+        Every character of a script written without spaces is a word of its
+        own.  The texts must be valid UTF-8.
+        """
+        data = LOWER[self.data]
+        inside, edges = WORD[data], self.offsets[1:-1]
+        high = np.flatnonzero(data >= 128)
+        if len(high):
+            leads = data[high] >= 0xC0
+            start = high[leads]
+            size = 2 + (data[start] >= 0xE0) + (data[start] >= 0xF0)
+            code = data[start].astype(np.int64) & (0x7F >> size)
+            for k in range(1, 4):
+                longer = size > k
+                code[longer] = code[longer] << 6 | data[start[longer] + k] & 0x3F
+            kinds = character_kinds()[code]
+            inside[high] = (kinds != APART)[np.cumsum(leads) - 1]
+            alone = kinds == ALONE
+            edges = np.concatenate([edges, start[alone], (start + size)[alone]])
+        return self._runs(data, inside, edges)
+
+    def _runs(self, data: np.ndarray, inside: np.ndarray, edges: np.ndarray) -> Words:
+        """Runs of ``data`` where ``inside`` holds, cut at all ``edges``."""
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
-        edges = self.offsets[1:-1]
         edges = edges[(edges > 0) & (edges < len(data))]
         opens[edges] = inside[edges]
         closes[edges - 1] = inside[edges - 1]
