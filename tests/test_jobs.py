@@ -29,6 +29,20 @@ def test_report_round_trip(spark, small_dir, scratch):
     assert names.count() == t.valid("customers").count()
 
 
+def test_refund_reasons_stand_beside_the_report(spark, small_dir, scratch):
+    out = run_report_job(spark, small_dir, scratch)
+    docs, reasons = read_documents(spark, out["report"]), spark.read.schema(RP.REASON_ROW_T).json(out["refund_reasons"])
+    assert "refund_reason_analysis" not in docs.first().doc
+    expected = sorted(r.reason for r in Tables(spark, small_dir).valid("refunds").select("reason").distinct().collect() if r.reason)
+    flat = RP.flatten_sections(docs, reasons).filter("section = 'reasons'").orderBy("position").collect()
+    assert [(r.position, r.label) for r in flat] == list(enumerate(expected, 1))
+    assert RP.scan_summary(docs, reasons).first().reasons_entries == len(expected)
+    profile = {r.section: r for r in RP.profile_sections(docs, reasons).collect()}["refund_reason_analysis"]
+    assert (profile.present, profile.entries, profile.field_names[0]) == (True, len(expected), "reason")
+    bars = RP.dashboard_rows(docs, reasons).filter("chart = 'refund_amounts'").collect()
+    assert sorted(r.label for r in bars) == expected and {r.position for r in bars} == set(range(1, len(bars) + 1))
+
+
 def test_reader_accepts_indented_documents_and_bare_nan(spark, scratch):
     # A made-up report written the way an indented, pandas-produced document looks.
     doc = """{

@@ -8,9 +8,11 @@ The document has the shape the dashboard reads::
                            shipping_performance_by_carrier: [...],
                            refund_reason_analysis: [...]}
 
-Top lists are stored by rank, carriers and reasons by their text.  The list
-of valid customer names grows with the customer table, so it is written as
-a dataset of its own next to the document rather than inside it.
+Top lists are stored by rank, carriers and reasons by their text.  The lists
+of valid customer names and of refund reasons, which are free text, grow with
+the data, so each is written as a dataset of its own next to the document
+rather than inside it.  The readers take the reasons from there (``reasons``)
+as well as from documents that hold them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.labels import dollars, percent_one_decimal, thousands
+from tillroll.operators.ordering import global_positions
 
 CUSTOMER_T = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("name", T.StringType()),
@@ -38,6 +41,7 @@ REASON_T = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("total_returns", T.LongType()),
     T.StructField("total_refund_amount", T.DoubleType()),
 ])
+REASON_ROW_T = T.StructType([T.StructField("position", T.IntegerType()), *REASON_T.fields])
 QUALITY_FIELDS = [
     "invalid_customers_records", "invalid_products_records", "invalid_orders_records",
     "invalid_shipments_records", "invalid_returns_records",
@@ -63,10 +67,9 @@ def _section_rows(df: DataFrame, tag: str, sort_key: Column, fields: T.StructTyp
 
 
 def assemble_report(
-    quality: DataFrame, top_customers: DataFrame, top_products: DataFrame,
-    performance: DataFrame, reasons: DataFrame,
+    quality: DataFrame, top_customers: DataFrame, top_products: DataFrame, performance: DataFrame
 ) -> DataFrame:
-    """One row holding the whole report document.
+    """One row holding the report document, whose sections are all of bounded size.
 
     All sections are unioned (each in its own column), then gathered by a
     single aggregation; each array is sorted by its stored order key.
@@ -83,7 +86,6 @@ def assemble_report(
         _section_rows(top_customers, "c", key(n=F.col("rank")), CUSTOMER_T),
         _section_rows(top_products, "p", key(n=F.col("rank")), PRODUCT_T),
         _section_rows(performance, "s", key(s=F.col("carrier")), CARRIER_T),
-        _section_rows(reasons, "r", key(s=F.col("reason")), REASON_T),
     ]
     items = parts[0]
     for p in parts[1:]:
@@ -102,11 +104,17 @@ def assemble_report(
             gathered("c").alias("top_5_customers_by_total_spend"),
             gathered("p").alias("top_5_products_by_revenue"),
             gathered("s").alias("shipping_performance_by_carrier"),
-            gathered("r").alias("refund_reason_analysis"),
         ).alias("business_metrics"),
     )
 
 
+def reason_rows(reasons: DataFrame) -> DataFrame:
+    """The refund reasons as rows with their 1-based position by text."""
+    return global_positions(reasons, [F.col("reason")]).select(
+        *(F.col(f.name).cast(f.dataType).alias(f.name) for f in REASON_ROW_T.fields)
+    )
+
+
 def _nan_to_null(c: Column) -> Column:
     """A bare ``NaN`` written for a missing text reads back as ``NaN`` or ``"NaN"``; make it null."""
     return F.when(~c.isin("NaN", '"NaN"'), c)
@@ -117,7 +125,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc", F.from_json("doc", REPORT_SCHEMA, {"allowNonNumericNumbers": "true"}).alias("r"))
 
 
-def scan_summary(docs: DataFrame) -> DataFrame:
+def scan_summary(docs: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
     """Per document: the five invalid counts and the length of each business section."""
     parsed = parse_documents(docs)
 
@@ -125,16 +133,20 @@ def scan_summary(docs: DataFrame) -> DataFrame:
         arr = F.col(f"r.business_metrics.{section}")
         return F.when(arr.isNotNull(), F.size(arr)).cast("int")
 
+    held = length("refund_reason_analysis")
+    if reasons is not None:
+        parsed = parsed.crossJoin(F.broadcast(reasons.agg(F.count(F.lit(1)).cast("int").alias("n_reasons"))))
+        held = F.coalesce(held, "n_reasons")
     return parsed.select(
         *[F.col(f"r.data_quality_metrics.{f}").alias(f) for f in QUALITY_FIELDS],
         length("top_5_customers_by_total_spend").alias("customers_entries"),
         length("top_5_products_by_revenue").alias("products_entries"),
         length("shipping_performance_by_carrier").alias("carriers_entries"),
-        length("refund_reason_analysis").alias("reasons_entries"),
+        held.alias("reasons_entries"),
     )
 
 
-def flatten_sections(docs: DataFrame) -> DataFrame:
+def flatten_sections(docs: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
     """One row per entry of the four business sections with its 1-based stored position."""
     parsed = parse_documents(docs)
     specs = [
@@ -154,10 +166,15 @@ def flatten_sections(docs: DataFrame) -> DataFrame:
             (F.col(f"e.{amount}") if amount else F.lit(None)).cast("double").alias("amount"),
         )
         out = rows if out is None else out.unionByName(rows)
+    if reasons is not None:
+        out = out.unionByName(reasons.select(
+            F.lit("reasons").alias("section"), "position", _nan_to_null(F.col("reason")).alias("label"),
+            F.col("total_returns").cast("double").alias("value"), F.col("total_refund_amount").alias("amount"),
+        ))
     return out
 
 
-def profile_sections(docs: DataFrame) -> DataFrame:
+def profile_sections(docs: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
     """Per expected section: present, entry count and the first entry's field names in stored order."""
     rows = []
     quality = F.get_json_object("doc", "$.data_quality_metrics")
@@ -168,6 +185,13 @@ def profile_sections(docs: DataFrame) -> DataFrame:
         F.json_object_keys(quality).alias("field_names"),
     ))
     for section in SECTIONS:
+        if section == "refund_reason_analysis" and reasons is not None:
+            names = F.array(*(F.lit(f.name) for f in REASON_T.fields))
+            rows.append(reasons.agg(F.count(F.lit(1)).cast("int").alias("entries")).select(
+                F.lit(section).alias("section"), F.lit(True).alias("present"), "entries",
+                F.when(F.col("entries") > 0, names).alias("field_names"),
+            ))
+            continue
         arr = F.get_json_object("doc", f"$.business_metrics.{section}")
         first = F.get_json_object("doc", f"$.business_metrics.{section}[0]")
         rows.append(docs.select(
@@ -182,7 +206,7 @@ def profile_sections(docs: DataFrame) -> DataFrame:
     return out
 
 
-def dashboard_rows(docs: DataFrame) -> DataFrame:
+def dashboard_rows(docs: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
     """Chart-ready bars for the dashboard's customer, product, carrier and refund charts."""
     parsed = parse_documents(docs)
     bm = "r.business_metrics"
@@ -204,7 +228,7 @@ def dashboard_rows(docs: DataFrame) -> DataFrame:
         .when(a["total_shipments"] < b["total_shipments"], 1)
         .when(a["carrier"] < b["carrier"], -1).when(a["carrier"] > b["carrier"], 1).otherwise(0),
     )
-    reasons = F.array_sort(
+    held_reasons = F.array_sort(
         F.col(f"{bm}.refund_reason_analysis"),
         lambda a, b: F.when(a["total_returns"] < b["total_returns"], -1)
         .when(a["total_returns"] > b["total_returns"], 1)
@@ -219,9 +243,15 @@ def dashboard_rows(docs: DataFrame) -> DataFrame:
              lambda e: thousands(e["total_shipments"])),
         bars("carrier_on_time", carriers, lambda e: e["carrier"], on_time, lambda e: percent_one_decimal(on_time(e))),
         bars("carrier_lost", carriers, lambda e: e["carrier"], lost, lambda e: percent_one_decimal(lost(e))),
-        bars("refund_amounts", reasons, lambda e: e["reason"], lambda e: e["total_refund_amount"],
+        bars("refund_amounts", held_reasons, lambda e: e["reason"], lambda e: e["total_refund_amount"],
              lambda e: dollars(e["total_refund_amount"])),
     ]
+    if reasons is not None:
+        ranked = global_positions(reasons.drop("position"), [F.col("total_returns"), F.col("reason")])
+        parts.append(ranked.select(
+            F.lit("refund_amounts").alias("chart"), "position", _nan_to_null(F.col("reason")).alias("label"),
+            F.col("total_refund_amount").alias("value"), dollars(F.col("total_refund_amount")).alias("value_label"),
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -7,7 +7,7 @@ Steps:
    metrics then read these written tables, so nothing is recomputed and the
    lineage is cut at a durable, shared location;
 3. compute the data-quality counts and the four business sections;
-4. write the report document (JSON Lines) and the valid customer names.
+4. write the report document (JSON Lines), the refund reasons and the valid customer names.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import metrics as M
-from tillroll.operators.report import assemble_report
+from tillroll.operators.report import assemble_report, reason_rows
 from tillroll.operators.validation import CLEANERS
 from tillroll.session import job_path
 from tillroll.sources.raw import RAW_TABLES, read_raw
@@ -52,21 +52,26 @@ def build_report(raw: dict[str, DataFrame], valid: dict[str, DataFrame]) -> Data
         M.top_customers(orders, customers),
         M.top_products(orders, products),
         M.shipping_performance(valid["shipments"]),
-        M.refund_reason_analysis(valid["refunds"]),
     )
 
 
 def run_report_job(spark: SparkSession, data_dir: str, dest: str) -> dict[str, str]:
-    """Run the whole job; returns the locations of the report, the names and the valid tables."""
+    """Run the whole job; returns the locations of the report, the reasons, the names and the valid tables."""
     valid = write_valid_tables(spark, data_dir, os.path.join(dest, "valid"))
     raw = {t: read_raw(spark, data_dir, t) for t in RAW_TABLES}
     report_path = os.path.join(dest, "report")
+    reasons_path = os.path.join(dest, "refund_reasons")
     names_path = os.path.join(dest, "valid_names")
     write_report(build_report(raw, valid), report_path)
+    reasons = reason_rows(M.refund_reason_analysis(valid["refunds"]))
+    reasons.write.mode("overwrite").option("ignoreNullFields", "false").json(reasons_path)
     M.valid_names(valid["customers"]).write.mode("overwrite").option("ignoreNullFields", "false").json(names_path)
-    return {"report": report_path, "valid_names": names_path, "valid": os.path.join(dest, "valid")}
+    return {
+        "report": report_path, "refund_reasons": reasons_path, "valid_names": names_path,
+        "valid": os.path.join(dest, "valid"),
+    }
 
 
-def report_for(spark: SparkSession, data_dir: str) -> str:
-    """Run the report job over ``data_dir`` into its stable shared location; returns the report folder."""
-    return run_report_job(spark, data_dir, job_path(spark, "report", data_dir))["report"]
+def report_for(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Run the report job over ``data_dir`` into its stable shared location; returns where its parts are."""
+    return run_report_job(spark, data_dir, job_path(spark, "report", data_dir))

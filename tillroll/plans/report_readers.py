@@ -12,20 +12,26 @@ from tillroll.plans.tables import Tables
 from tillroll.sources.report_json import read_documents
 
 
+def _report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The report document and the refund reasons beside it."""
+    paths = report_for(spark, data_dir)
+    return read_documents(spark, paths["report"]), spark.read.schema(RP.REASON_ROW_T).json(paths["refund_reasons"])
+
+
 def run_report_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.scan_summary(read_documents(spark, report_for(spark, data_dir)))
+    return RP.scan_summary(*_report(spark, data_dir))
 
 
 def run_flatten_report_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.flatten_sections(read_documents(spark, report_for(spark, data_dir)))
+    return RP.flatten_sections(*_report(spark, data_dir))
 
 
 def run_profile_report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.profile_sections(read_documents(spark, report_for(spark, data_dir)))
+    return RP.profile_sections(*_report(spark, data_dir))
 
 
 def run_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.dashboard_rows(read_documents(spark, report_for(spark, data_dir)))
+    return RP.dashboard_rows(*_report(spark, data_dir))
 
 
 def run_clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
