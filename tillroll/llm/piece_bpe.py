@@ -32,7 +32,7 @@ from tillroll.llm.blockmax import spread
 from tillroll.llm.tables import column_types
 from tillroll.llm.textarrays import Slice, slices
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 SPACE_SIGN = "▁"
 SPACE = ord(SPACE_SIGN)
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
@@ -87,8 +87,12 @@ class PieceModel:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
         self.ranks = ranks[self.merged]
-        self.known = np.zeros(1 << 20, bool)
-        self.known[self._slot(self.pairs)] = True
+        # A slot leads to its only pair; the few pairs that share one are searched for.
+        slots = self._slot(self.pairs)
+        shared = np.bincount(slots, minlength=1 << 20)[slots] > 1
+        self.slots = np.full(1 << 20, -1, np.int32)
+        self.slots[slots] = np.where(shared, len(self.pairs), np.arange(len(self.pairs)))
+        self.keys = np.append(self.pairs, -1)
         # The best rank that a symbol takes part in, to find merges that open a better or equal pair.
         best = np.full(self.size + 0x110000, NEVER, np.int32)
         np.minimum.at(best, self.pairs >> 32, self.ranks)
@@ -105,10 +109,11 @@ class PieceModel:
         """The rank of each pair and the piece it makes; ``NEVER`` where it makes none."""
         rank, made = np.full(len(left), NEVER, np.int32), np.zeros(len(left), np.int32)
         keys = left.astype(np.int64) << 32 | right
-        maybe = np.flatnonzero(self.known[self._slot(keys)])
-        at = np.minimum(np.searchsorted(self.pairs, keys[maybe]), len(self.pairs) - 1)
-        same = self.pairs[at] == keys[maybe]
-        rank[maybe[same]], made[maybe[same]] = self.ranks[at[same]], self.merged[at[same]]
+        at = self.slots[self._slot(keys)]
+        search = np.flatnonzero(at == len(self.pairs))
+        at[search] = np.searchsorted(self.pairs, keys[search])
+        same = np.flatnonzero(self.keys[at] == keys)
+        rank[same], made[same] = self.ranks[at[same]], self.merged[at[same]]
         return rank, made
 
     def merge(self, symbol: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +121,7 @@ class PieceModel:
 
         Returns the remaining symbols in order and how many each word keeps.
         """
-        word = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        word = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
         rank, made = self._pairs_of(symbol, word, np.arange(len(symbol)))
         done = []
         while len(symbol):
@@ -137,7 +142,9 @@ class PieceModel:
             keep[at + 1] = False
             at = at - np.arange(len(at))  # where the merged symbols lie after compaction
             symbol, word, rank, made = symbol[keep], word[keep], rank[keep], made[keep]
-            changed = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            near = np.zeros(len(symbol), bool)
+            near[at] = near[np.maximum(at, 1) - 1] = True
+            changed = np.flatnonzero(near)
             rank[changed], made[changed] = self._pairs_of(symbol, word, changed)
         words, symbols = (np.concatenate(x) for x in zip(*done)) if done else (word, symbol)
         return symbols[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(first) - 1)
@@ -191,7 +198,7 @@ def word_starts(points: np.ndarray, texts: np.ndarray, longest_gap: int) -> np.n
     opens = space.copy()
     opens[1:] &= ~space[:-1]
     opens[texts[texts < len(points)]] = True
-    at = np.arange(len(points))
+    at = np.arange(len(points), dtype=np.int32)
     since = at - np.maximum.accumulate(np.where(opens, at, 0))
     # Spaces merge from the left, so a gap fills up with longest pieces and only its end meets the next word.
     gap = space & (since > 0) & (since % longest_gap == 0)

@@ -13,6 +13,7 @@ from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.language import identify_languages, language_profiles
 from tillroll.llm.licenses import scan_licenses, word_weights
 from tillroll.llm.ngram_join import near_duplicates
+from tillroll.llm.piece_bpe import decode_pieces, encode_pieces
 from tillroll.llm.quality import grade_texts, learn_grades
 from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.tables import assigned_fold, read_table
@@ -46,6 +47,18 @@ def run_byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def run_piece_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as SentencePiece tokens and decoded again, as token count and digests of ids and text."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
+    return tokens.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the four fifths of them that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
