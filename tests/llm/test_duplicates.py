@@ -152,3 +152,11 @@ def test_equal_levels_merge_geometrically(spark):
 
 def test_repeat_removal_of_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_of_two_letters_that_agree_modulo_2_to_64_stay_apart(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, word), (2, other), (3, word)], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert groups == {1: 1, 2: 2, 3: 1}

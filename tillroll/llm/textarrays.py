@@ -7,6 +7,7 @@ small: their size follows ``SLICE_BYTES`` or one text, whichever is larger.
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+# Long strings of few letters can agree modulo 2**64 for every odd multiplier; from here on a digest is taken.
+LONG = 256
 # An odd multiplier has an inverse modulo 2**64, which makes any substring's hash position-free.
 BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -100,7 +103,11 @@ class Slice:
         up, down = powers(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * up[: len(data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * down[starts])
+        hashes = mix((sums[ends] - sums[starts]) * down[starts])
+        for i in np.flatnonzero(ends - starts >= LONG):
+            digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8)
+            hashes[i] = int.from_bytes(digest.digest(), "little")
+        return hashes
 
     def words(self, table: np.ndarray = WORD, fold: bool = True) -> Words:
         """Runs of the bytes in ``table``, with A-Z lower-cased first where ``fold``."""
