@@ -174,6 +174,39 @@ def flatten_sections(docs: DataFrame, reasons: DataFrame | None = None) -> DataF
     return out
 
 
+def report_rows(docs: DataFrame, reasons: DataFrame, names: DataFrame) -> DataFrame:
+    """Every value of a written report: section, position, item, name, metric and value.
+
+    ``position`` is the entry's place in its section and null where there is
+    no order.  A valid customer has a row without metric.
+    """
+    parsed = parse_documents(docs)
+
+    def rows(entries: DataFrame, section: str, item: str | None, name: str | None, metrics: list[str]) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics))
+        return entries.select(
+            F.lit(section).alias("section"),
+            F.col("position").cast("long").alias("position"),
+            (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+            (F.col(name) if name else F.lit(None)).cast("string").alias("name"),
+            F.inline(pairs) if metrics else F.lit(None).cast("string").alias("metric"),
+            *([] if metrics else [F.lit(None).cast("double").alias("value")]),
+        )
+
+    quality = parsed.select(F.lit(None).alias("position"), "r.data_quality_metrics.*")
+    out = rows(quality, "data_quality_metrics", None, None, QUALITY_FIELDS)
+    for section, fields in SECTIONS.items():
+        item, *others = fields.names
+        metrics = [f for f in others if f != "name"]
+        if section == "refund_reason_analysis":
+            entries = reasons
+        else:
+            entries = parsed.select(F.posexplode(f"r.business_metrics.{section}").alias("at", "e"))
+            entries = entries.select((F.col("at") + 1).alias("position"), "e.*")
+        out = out.unionByName(rows(entries, section, item, "name" if "name" in others else None, metrics))
+    return out.unionByName(rows(names.withColumn("position", F.lit(None)), "valid_names", "uuid", "name", []))
+
+
 def profile_sections(docs: DataFrame, reasons: DataFrame | None = None) -> DataFrame:
     """Per expected section: present, entry count and the first entry's field names in stored order."""
     rows = []

@@ -7,40 +7,31 @@ the result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import metrics as M
+from tillroll.operators.validation import clean_customers, clean_orders, clean_products, clean_refunds, clean_shipments
 from tillroll.plans.tables import Tables
-from tillroll.sources.raw import RAW_TABLES
+from tillroll.sources.raw import read_raw
 
 
 def run_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).valid("customers")
+    return clean_customers(read_raw(spark, data_dir, "customers"))
 
 
 def run_clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).valid("products")
+    return clean_products(read_raw(spark, data_dir, "products"))
 
 
 def run_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).valid("shop_orders")
+    return clean_orders(read_raw(spark, data_dir, "shop_orders"))
 
 
 def run_clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).valid("shipments")
+    return clean_shipments(read_raw(spark, data_dir, "shipments"))
 
 
 def run_clean_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).valid("refunds")
-
-
-def valid_row_keys(tables: Tables) -> DataFrame:
-    """(table_name, id, rec_no) of every valid row of the five tables."""
-    out = None
-    for t in RAW_TABLES:
-        part = tables.valid(t).select(F.lit(t).alias("table_name"), "id", "rec_no")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return clean_refunds(read_raw(spark, data_dir, "refunds"))
 
 
 def run_valid_names(spark: SparkSession, data_dir: str) -> DataFrame:

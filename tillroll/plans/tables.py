@@ -1,8 +1,4 @@
-"""Raw and valid tables of one data directory, built lazily and shared.
-
-The valid tables feed many metrics.  :class:`Tables` builds each at most
-once per instance.
-"""
+"""Raw and valid tables of one data directory, each looked up when first asked for."""
 
 from __future__ import annotations
 
@@ -10,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.validation import CLEANERS
+from tillroll.plans.valid_store import valid_table
 from tillroll.sources.raw import RAW_TABLES, read_raw
 
 
@@ -28,7 +24,7 @@ class Tables:
 
     def valid(self, table: str) -> DataFrame:
         if table not in self._valid:
-            self._valid[table] = CLEANERS[table](self.raw(table))
+            self._valid[table] = valid_table(self.spark, self.data_dir, table)
         return self._valid[table]
 
     @cached_property

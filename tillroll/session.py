@@ -36,6 +36,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillr
     return spark
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
