@@ -157,8 +157,8 @@ def passing_rows(raw: DataFrame, spec: TableRules) -> DataFrame:
     return out
 
 
-def keep_first(df: DataFrame, key: str = "id", order: str = "rec_no") -> DataFrame:
-    """One row per exact ``key`` text: the one with the smallest ``order``.
+def keep_first(df: DataFrame, key: str | list[str] = "id", order: str = "rec_no") -> DataFrame:
+    """One row per exact ``key`` (a column or several): the one with the smallest ``order``.
 
     Rows sharing key and order are identical repeats, so which copy survives
     does not matter.
