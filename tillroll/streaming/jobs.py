@@ -85,7 +85,10 @@ def _carrier_counts(kept: DataFrame, passing: DataFrame) -> DataFrame:
 
 def stream_shipping_performance(spark: SparkSession, source: str, root: str, max_files_per_trigger=None) -> DataFrame:
     store = stream_into_store(spark, "shipments", source, root, {"by_carrier": _carrier_counts}, max_files_per_trigger)
-    return _sum_buckets(store.read("by_carrier"), ["carrier"], STATUS_COUNTS).select(
+    by_carrier = store.read("by_carrier")
+    if by_carrier is None:
+        return spark.createDataFrame([], "carrier string, " + ", ".join(f"{c} bigint" for c in STATUS_COUNTS))
+    return _sum_buckets(by_carrier, ["carrier"], STATUS_COUNTS).select(
         "carrier", *[F.col(c).cast("long").alias(c) for c in STATUS_COUNTS]
     )
 
@@ -208,18 +211,12 @@ def stream_daily_revenue_late(
         spark, "shop_orders", source, root, {"daily": _daily_late(products, late_after_days)}, max_files_per_trigger
     )
     cols = ["on_time_orders", "late_orders", "on_time_revenue", "late_revenue"]
-    summed = _sum_buckets(store.read("daily"), ["date"], cols)
+    daily = store.read("daily")
+    if daily is None:
+        return spark.createDataFrame(
+            [], "date date, on_time_orders bigint, late_orders bigint, on_time_revenue double, late_revenue double"
+        )
+    summed = _sum_buckets(daily, ["date"], cols)
     return summed.select(
         "date", F.col("on_time_orders").cast("long"), F.col("late_orders").cast("long"), "on_time_revenue", "late_revenue"
     )
-
-
-def stream_order_shipment_join(
-    spark: SparkSession, orders_source: str, shipments_source: str, root: str, max_files_per_trigger=None
-) -> DataFrame:
-    """Valid shipments matched to valid orders, whichever lands first; both sides' state has no cutoff."""
-    orders = stream_into_store(spark, "shop_orders", orders_source, root, max_files_per_trigger=max_files_per_trigger)
-    shipments = stream_into_store(spark, "shipments", shipments_source, root, max_files_per_trigger=max_files_per_trigger)
-    o = orders.kept().select(F.col("id").alias("order_id"), F.col("date").alias("order_date"))
-    s = shipments.kept().select(F.col("id").alias("shipment_id"), "order_id", "carrier", "status")
-    return s.join(o, "order_id").select("shipment_id", "order_id", "carrier", "status", "order_date")
