@@ -36,31 +36,34 @@ SHIPMENT_COLUMNS = ["rec_no", *BUSINESS_COLUMNS["shipments"], "src_file", "loade
 REFUND_COLUMNS = ["rec_no", *BUSINESS_COLUMNS["refunds"], "src_file", "loaded_at"]
 
 
-def repair_shipments(raw: DataFrame) -> DataFrame:
-    """Scrubbed shipments with standard carriers and trimmed date text, first row per id."""
+def repaired_shipment_text(raw: DataFrame, *more: str) -> DataFrame:
+    """All shipments with scrubbed values, standard carriers and trimmed date text, and the columns in ``more`` as they are."""
     scrubbed = raw.select(
-        "rec_no", *[scrub(c).alias(c) for c in BUSINESS_COLUMNS["shipments"]], "src_file", "loaded_at"
-    )
-    repaired = scrubbed.select(
-        "rec_no", "id", "order_id",
-        standardize_carrier("carrier").alias("carrier"),
-        "status",
-        repair_date_text("shipment_date").alias("shipment_date"),
-        repair_date_text("delivery_date").alias("delivery_date"),
-        "src_file", "loaded_at",
+        "rec_no", *[scrub(c).alias(c) for c in BUSINESS_COLUMNS["shipments"]], "src_file", "loaded_at", *more
     )
-    return keep_first(repaired.filter(is_uuid("id") & is_uuid("order_id"))).select(*SHIPMENT_COLUMNS)
+    return scrubbed.withColumns({
+        "carrier": standardize_carrier("carrier"),
+        "shipment_date": repair_date_text("shipment_date"),
+        "delivery_date": repair_date_text("delivery_date"),
+    })
+
+
+def repair_shipments(raw: DataFrame) -> DataFrame:
+    """Shipments with repaired text and UUID keys, first row per id."""
+    repaired = repaired_shipment_text(raw).filter(is_uuid("id") & is_uuid("order_id"))
+    return keep_first(repaired).select(*SHIPMENT_COLUMNS)
 
 
-def repair_refunds(raw: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+def repair_refunds(raw: DataFrame, order_ids: DataFrame, product_ids: DataFrame, *more: str) -> DataFrame:
     """Scrubbed refunds with known raw parents, a reason and a positive amount; repeats kept.
 
+    Columns named in ``more`` are passed on.
     ``order_ids`` and ``product_ids`` hold one column ``id`` of raw parent
     ids.  Their existence checks are semi joins, which keep each refund at
     most once and read only the parents' id column.
     """
     scrubbed = raw.select(
-        "rec_no", *[scrub(c).alias(c) for c in BUSINESS_COLUMNS["refunds"]], "src_file", "loaded_at"
+        "rec_no", *[scrub(c).alias(c) for c in BUSINESS_COLUMNS["refunds"]], "src_file", "loaded_at", *more
     )
     checked = scrubbed.filter(is_uuid("id") & is_uuid("order_id") & is_uuid("product_id"))
     orders = order_ids.select(F.col("id").alias("order_id")).filter(F.col("order_id").isNotNull())
@@ -70,7 +73,7 @@ def repair_refunds(raw: DataFrame, order_ids: DataFrame, product_ids: DataFrame)
     return (
         known.filter((F.col("reason").isNull() | has_text("reason")) & F.coalesce(amount > 0, F.lit(False)))
         .withColumn("refund_amount", amount)
-        .select(*REFUND_COLUMNS)
+        .select(*REFUND_COLUMNS, *more)
     )
 
 
