@@ -74,7 +74,7 @@ def brute_components(texts, shingle, percent):
 @pytest.mark.parametrize("shingle, percent, task", [(3, 90, 2000), (5, 80, 2000), (2, 85, 3)])
 def test_near_duplicates_match_brute_force(spark, monkeypatch, shingle, percent, task):
     monkeypatch.setattr(ngram_join, "TASK_DOCUMENTS", task)  # 3: even small groups are dealt out
-    monkeypatch.setattr(ngram_join, "GATHERED_DOCUMENTS", task)
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", task)
     texts = made_up_texts(2, 160)
     docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], SCHEMA)
     found = near_duplicates(docs, shingle, percent).collect()

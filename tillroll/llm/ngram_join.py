@@ -23,8 +23,9 @@ Texts are compared in two passes, so that they are not copied once per part:
    compared.
 
 A gathering of many documents is dealt out over several tasks: in the first
-pass around a common leader, in the second by splitting the most frequent group
-and handing the others to every task.  Neither pass drops a pair.
+pass around a common leader, in the second as pairs of blocks of bounded size.
+Members of the largest group are linked already, so only the others are compared
+with them and with each other.  Neither pass drops a pair.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import smallest_ids
@@ -56,7 +57,7 @@ NONE = np.zeros(0, np.uint64)
 # Sets are cut alike if their sizes lie between the same powers of this ratio.
 SIZE_CLASS = 1.25
 TASK_DOCUMENTS = 2_000
-GATHERED_DOCUMENTS = 10_000
+BLOCK_DOCUMENTS = 4_000
 
 
 @dataclass(frozen=True)
@@ -202,13 +203,51 @@ def _first_links(group: Group, percent: int) -> Iterator[tuple[int, int]]:
 
 
 def _missing_links(group: Group, percent: int) -> Iterator[tuple[int, int]]:
-    if all(asks for _, asks, _ in group):  # the gathering is complete
+    """Links within a block whose members all ask, or from those who ask to the others."""
+    others = [(id_, one) for id_, asks, one in group if not asks]
+    if not others:
         yield from _first_links(group, percent)
-    elif any(asks for _, asks, _ in group):
-        tree = PrefixTree([one for _, _, one in group], percent)
+    elif len(others) < len(group):
+        tree = PrefixTree([one for _, one in others], percent)
         for id_, asks, one in group:
             if asks:
-                yield from ((id_, group[i][0]) for i in tree.similar(one) if group[i][0] != id_)
+                yield from ((id_, others[i][0]) for i in tree.similar(one))
+
+
+def _in_pairs_of_blocks(gathered: DataFrame) -> DataFrame:
+    """The rows (part, group, id) of each gathering as (part, id, asks, task), every needed pair in one task.
+
+    A gathering that fits into a block is one task.  In a larger one the
+    largest group and the rest are cut into blocks: each block of the rest
+    meets every block of the group, every other block of the rest, and itself.
+    """
+    groups = gathered.groupBy("part", "group").agg(F.count(F.lit(1)).alias("n"))
+    sizes = groups.groupBy("part").agg(
+        F.sum("n").alias("n"), F.max("n").alias("n_main"), F.max_by("group", F.struct("n", "group")).alias("main")
+    )
+
+    def blocks(size: Column) -> Column:
+        return F.greatest(F.ceil(size / BLOCK_DOCUMENTS), F.lit(1)).cast("long")
+
+    sizes = sizes.select("part", "n", "main", blocks(F.col("n_main")).alias("mains"),
+                         blocks(F.col("n") - F.col("n_main")).alias("rests"))
+    mains, rests = F.col("mains"), F.col("rests")
+    place = F.xxhash64("id")
+    in_main, in_rest = F.pmod(place, mains), F.pmod(place, rests)
+
+    def every(count: Column, task: Callable[[Column], Column], asks: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), lambda i: F.struct(task(i).alias("task"), asks(i).alias("asks")))
+
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("task"), F.lit(True).alias("asks")))
+    of_main = every(rests, lambda i: i * mains + in_main, lambda i: F.lit(False))
+    with_main = every(mains, lambda i: in_rest * mains + i, lambda i: F.lit(True))
+    with_rest = every(
+        rests, lambda i: rests * mains + F.least(i, in_rest) * rests + F.greatest(i, in_rest), lambda i: in_rest <= i
+    )
+    tasks = F.when(F.col("n") <= BLOCK_DOCUMENTS, whole).when(F.col("group") == F.col("main"), of_main)
+    return gathered.join(sizes, "part").select(
+        "part", "id", F.inline(tasks.otherwise(F.concat(with_main, with_rest)))
+    )
 
 
 def _unsettled(labelled: DataFrame, classes: DataFrame, measure: Measure) -> DataFrame:
@@ -274,13 +313,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         labelled.select("id", F.col("label").alias("group")).distinct(),
         labelled.join(nearest, "part").filter("id <> key").select("id", "key"),
     ).withColumnRenamed("label", "part")
-    sizes = gathered.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.mode("group").alias("main"))
-    tasks = F.ceil(F.col("n") / GATHERED_DOCUMENTS).cast("int")
-    own, every = F.array(F.pmod(F.xxhash64("id"), tasks).cast("int")), F.sequence(F.lit(0), tasks - 1)
-    rows = gathered.join(sizes, "part").select(
-        "part", "id", ((tasks == 1) | (F.col("group") != F.col("main"))).alias("asks"),
-        F.explode(F.when(F.col("group") == F.col("main"), own).otherwise(every)).alias("task"),
-    )
+    rows = _in_pairs_of_blocks(gathered)
     more = written(_compare(rows.join(texts.hint("merge"), "id"), measure, _missing_links), "ngram-links")
     groups = smallest_ids(classes.select("id"), links.union(more).distinct())
 
