@@ -57,7 +57,7 @@ NONE = np.zeros(0, np.uint64)
 # Sets are cut alike if their sizes lie between the same powers of this ratio.
 SIZE_CLASS = 1.25
 TASK_DOCUMENTS = 2_000
-BLOCK_DOCUMENTS = 4_000
+BLOCK_DOCUMENTS = 5_000
 
 
 @dataclass(frozen=True)
@@ -214,6 +214,20 @@ def _missing_links(group: Group, percent: int) -> Iterator[tuple[int, int]]:
                 yield from ((id_, others[i][0]) for i in tree.similar(one))
 
 
+def _by_size(gathered: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Large gatherings split into overlapping ranges of set size, in which all similar sets meet.
+
+    Sizes of similar sets lie in the same class or in neighbouring ones, so each
+    set goes to its own range and the one below.
+    """
+    counts = gathered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    # Slightly wide classes, so that rounding can't put similar sets two apart.
+    at = F.floor(F.log("size") / math.log(100.1 / percent))
+    ranges = F.when(F.col("n") > BLOCK_DOCUMENTS, F.array(at, at - 1)).otherwise(F.array(F.lit(None).cast("long")))
+    rows = gathered.join(counts, "part").join(sizes, "id").select("part", "group", "id", F.explode(ranges).alias("range"))
+    return rows.withColumn("part", F.when(F.col("range").isNull(), F.col("part")).otherwise(F.xxhash64("part", "range")))
+
+
 def _in_pairs_of_blocks(gathered: DataFrame) -> DataFrame:
     """The rows (part, group, id) of each gathering as (part, id, asks, task), every needed pair in one task.
 
@@ -313,7 +327,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         labelled.select("id", F.col("label").alias("group")).distinct(),
         labelled.join(nearest, "part").filter("id <> key").select("id", "key"),
     ).withColumnRenamed("label", "part")
-    rows = _in_pairs_of_blocks(gathered)
+    rows = _in_pairs_of_blocks(_by_size(gathered, classes.select("id", "size"), percent))
     more = written(_compare(rows.join(texts.hint("merge"), "id"), measure, _missing_links), "ngram-links")
     groups = smallest_ids(classes.select("id"), links.union(more).distinct())
 
