@@ -1,15 +1,20 @@
 """Licences, benchmark items and addresses on small made-up rows."""
 
+import math
 import re
+from collections import Counter
+from functools import cache
+from itertools import islice, product
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate
 from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.licenses import STATEMENTS, scan_licenses, word_weights
 from tillroll.llm.textarrays import slices
-from tillroll.llm.url_filter import HostWords, judge_urls
+from tillroll.llm.url_filter import judge_urls, split_name
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 NAMED = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
@@ -127,5 +132,63 @@ def test_the_longest_rule_decides_and_words_the_rest(spark):
 
 
 def test_names_split_into_frequent_words():
-    words = HostWords({"cheap": 50, "pills": 40, "pill": 10, "s": 5, "heap": 3})
-    assert words.split("cheappills") == ["cheap", "pills"] and words.split("") == []
+    counts = {"cheap": 50, "pills": 40, "pill": 10, "s": 5, "heap": 3}
+    assert split_name("cheappills", counts, 109) == ["cheap", "pills"] and split_name("", counts, 109) == []
+
+
+def _plain_url_scores(pages, judged):
+    """Scores of all addresses by plain counting in memory; ``judged`` holds True for blocked, by page_id."""
+    words = Counter(w for _, _, html in pages for w in re.findall("[a-z]+", re.sub("<[^>]*>", " ", html or "").lower()))
+    words = {w: n for w, n in words.items() if len(w) <= 20}
+    total = sum(words.values()) + 1
+
+    @cache
+    def best(name):
+        """(cost, words) of the cheapest of all ways to split a name."""
+        if not name:
+            return 0.0, ()
+        ways = []
+        for n in range(1, min(len(name), 20) + 1):
+            seen = words.get(name[:n])
+            cost, rest = best(name[n:])
+            ways.append((cost + (math.log(total / seen) if seen else math.log(total) + 3 * n), (name[:n], *rest)))
+        return min(ways)
+
+    def tokens(url):
+        host, _, path = (url or "").partition("://")[2].partition("/")
+        parts = ["#%d" % len(x) if x.isdigit() else x for x in re.findall("[a-z0-9]+", path)]
+        return [(0, w) for label in host.split(".") for w in best(label)[1]] + [(1, x) for x in parts]
+
+    seen = {side: Counter(t for i, u, _ in pages if judged.get(i) is side for t in tokens(u)) for side in (True, False)}
+    kinds = len(seen[True] | seen[False])
+    size = {side: sum(c.values()) + kinds + 1 for side, c in seen.items()}
+    blocked = sum(judged.values())
+    prior = math.log((blocked + 1) / (len(judged) - blocked + 1))
+    weight = lambda t: math.log((seen[True][t] + 1) / size[True]) - math.log((seen[False][t] + 1) / size[False])
+    known = seen[True] | seen[False]
+    return {i: 1 / (1 + math.exp(-prior - sum(weight(t) for t in tokens(u) if t in known))) for i, u, _ in pages}
+
+
+def test_rare_words_count_however_many_words_there_are(spark):
+    # Made-up words, each as rare as the next; more of them than any frequency list would hold.
+    words = ["".join(w) for w in islice(product("bdfgklmnprst", "aeiou", "bdfgklmnprst", "aeiou", "bdfgklmnprst", "ae"), 60_000)]
+    names = [words[k] + words[-k - 1] for k in range(0, 6000, 20)]
+    html = [" ".join(words[k::300]) for k in range(300)]
+    urls = [f"http://{name}.{('com', 'net', 'org')[k % 3]}/{words[k]}/{10 ** (k % 4)}" for k, name in enumerate(names)]
+    # Addresses that no rule fits share a word with judged ones.
+    urls = [u.replace(names[k], words[(k - 1 - k % 2) * 20] + words[k]) if k % 3 == 2 else u for k, u in enumerate(urls)]
+    pages = [(k, u, h) for k, (u, h) in enumerate(zip(urls, html))] + [(300, urls[2], None), (300, urls[2], "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("score", F.lit("other"))
+    found = judge_urls(table, {"com/": "allow", "net/": "block"}).collect()
+    want = _plain_url_scores(pages, {k: k % 3 == 1 for k in range(300) if k % 3 < 2})
+    assert len(found) == len(pages) and len(words) == len(set(words)) == 60_000
+    for r in found:
+        assert r.score == pytest.approx(want[r.page_id], abs=1e-6)
+        assert (r.verdict == "block") == (r.page_id % 3 == 1 if r.rule else want[r.page_id] > 0.5)
+    assert {r.verdict for r in found if not r.rule} == {"allow", "block"}
+
+
+def test_very_long_addresses_are_judged(spark):
+    pages = [(1, "http://" + "cheap" * 4000 + ".org/" + "a/" * 20_000, "cheap"), (2, "http://x.com/", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert sorted(r.page_id for r in judge_urls(table, {"com/": "allow"}).collect()) == [1, 2]
