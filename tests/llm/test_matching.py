@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate
 from tillroll.llm.decontaminate import find_leaks
-from tillroll.llm.licenses import STATEMENTS, scan_licenses, word_weights
+from tillroll.llm.licenses import TEMPLATES, scan_licenses, word_weights
 from tillroll.llm.textarrays import slices
 from tillroll.llm.url_filter import judge_urls, split_name
 
@@ -57,7 +57,25 @@ def test_short_forms_of_licence_names_are_found(spark):
 
 
 def test_key_phrases_stand_in_their_wording():
-    assert all(f" {s.phrase} " in f" {s.wording} " for s in STATEMENTS)
+    assert all(f" {t.phrase} " in f" {' '.join(t.words)} " for t in TEMPLATES)
+
+
+def test_licence_texts_are_told_apart_and_look_alikes_left_alone(spark):
+    texts = {
+        "This program is made available under the terms of the Eclipse Public License 2.0": "epl",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "Unless agreed to in writing, software distributed under the License is distributed on an 'AS IS' BASIS": "apache",
+        "Licensed under Apache 2.0 or later, as you like it": "apache", "code under the terms of a BSD license here": "bsd",
+        # Made-up sentences that hold a short form but name no licence.
+        "send it cc by Friday": "", "Apache 2.0 (Unix) is a web server": "", "the BSD license plate": "",
+        "license " * 3000 + "by mit " * 3000: "", "mit license " * 3000: "mit",
+    }
+    rows = list(enumerate(texts)) + [(0, next(iter(texts)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = scan_licenses(docs, word_weights(docs)).collect()
+    assert sorted((r.doc_id, r.labels) for r in found) == sorted((i, texts[t]) for i, t in rows)
+    assert max(r.n_base for r in found) == 3000
 
 
 @pytest.mark.parametrize("at_once", [20_000, 2])
