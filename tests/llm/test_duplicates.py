@@ -12,6 +12,7 @@ from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.ngram_join import near_duplicates
 from tillroll.llm.prefix_tree import similar_groups
 from tillroll.llm.repeats import SuffixLevels, remove_repeats
+from tillroll.llm.tables import written
 
 SCHEMA = "doc_id long, text string, kept string"
 UPPER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -81,6 +82,13 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, shingle, percent,
     assert sorted(map(tuple, found)) == brute_components(texts, shingle, percent)
 
 
+def test_near_duplicates_write_hashes_once_and_no_texts(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(ngram_join, "written", lambda df, kind: steps.append(df.columns) or written(df, kind))
+    near_duplicates(spark.createDataFrame([(1, "a b c", ""), (2, "a b d", "")], SCHEMA)).collect()
+    assert sum("parts" in columns for columns in steps) == 1 and not any("text" in columns for columns in steps)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = near_duplicates(spark.createDataFrame([(4, "a b", ""), (4, "a b", ""), (2, "A  b", ""), (None, "a b", "")], SCHEMA))
