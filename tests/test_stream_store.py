@@ -1,11 +1,12 @@
 """The streaming store over made-up micro-batches: empty ones, replacements and replays."""
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tillroll.streaming.jobs import _reason_totals
-from tillroll.streaming.store import FirstRowStore
+from tillroll.streaming.store import FirstRowStore, Quarantine
 
 IDS = [f"{i:08x}-0000-4000-8000-000000000000" for i in range(9)]
 SCHEMA = (
@@ -30,3 +31,22 @@ def test_results_that_become_empty_are_replaced(spark, scratch):
         store.merge(batch(spark, "c", (3, IDS[1], None)), 2, derived)
         assert store.read("by_reason").isEmpty()
         assert [r.rec_no for r in store.kept().collect()] == [3]
+
+
+def test_a_merge_leaves_stored_rows_alone(spark, scratch):
+    store = FirstRowStore(spark, scratch, "refunds", buckets=1)
+    store.merge(batch(spark, "a", (5, IDS[1], "Damaged"), (6, IDS[2], "Late")), 0)
+    before = {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
+    store.merge(batch(spark, "b", (3, IDS[1], "Broken")), 1)
+    assert before and all(p.exists() and p.stat().st_mtime_ns == changed for p, changed in before.items())
+    assert sorted((r.rec_no, r.reason) for r in store.kept().collect()) == [(3, "Broken"), (6, "Late")]
+
+
+def test_quarantine_takes_the_later_row_whichever_lands_first(spark, scratch):
+    quarantine = Quarantine(spark, scratch, "refunds")
+    deliveries = [[(5, IDS[1], "a"), (5, IDS[1], "a"), (1, "no id", "b")], [(3, IDS[1], "c"), (4, IDS[2], "d")], [(9, IDS[1], "e")]]
+    for number, rows in enumerate(deliveries):
+        for _ in range(2):  # the second merge replays the batch
+            quarantine.merge(batch(spark, str(number), *rows), number)
+    found = sorted((r.rec_no, r.reason, r.first_rule) for r in quarantine.rows().collect())
+    assert found == [(1, "b", "id_uuid"), (5, "a", "duplicate_id"), (5, "a", "duplicate_id"), (9, "e", "duplicate_id")]

@@ -1,67 +1,18 @@
-"""Streams of corrections, kept in Spark's own keyed state.
+"""Streams whose results shrink and change as earlier rows land late.
 
-An id's first valid row counts, but it may land after a later one.  The state
-holds the row that counts now, one for each id, and a micro-batch puts out only
-what it changes: the new row with ``sign`` 1 and the one it replaces with -1.
-Whatever is summed or joined over these changes follows, and a batch costs as
-much as its own rows, however much has been seen before.
-
-Changes are written with Spark's file sink and read back as a stream, both of
-which are exactly-once, so a stopped job goes on where it was.
+An id's first valid row counts, but it may land after a later one.  Both
+exports are kept in :class:`~tillroll.streaming.store.FirstRowStore`, which
+settles that rule over all rows landed so far.  A total can fall and a pair can
+vanish, and a stopped job goes on where it was.
 """
 
 from __future__ import annotations
 
-import os
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tillroll.operators.metrics import top_k
-from tillroll.operators.validation import TABLE_RULES, passing_rows
-from tillroll.streaming.jobs import raw_stream
-
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
-PAIR = "shipment_id string, order_id string, carrier string, status string, order_date date"
-
-
-def first_row_changes(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Changes to the first row (smallest rec_no) of each id: sign, id and ``columns``."""
-    types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in columns)
-    names = ["sign", "id", *columns]
-
-    def replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = min((tuple(f.loc[f["rec_no"].idxmin(), ["rec_no", *columns]]) for f in frames), key=lambda r: r[0])
-        old = state.get if state.exists else None
-        if old is None or new[0] < old[0]:
-            state.update((int(new[0]), *new[1:]))
-            yield pd.DataFrame([(1, *key, *new[1:])] + ([(-1, *key, *old[1:])] if old else []), columns=names)
-
-    return rows.select("id", "rec_no", *columns).groupBy("id").applyInPandasWithState(
-        replace, f"sign int, id string, {types}", f"rec_no long, {types}", "append", NO_TIMEOUT
-    )
-
-
-def write_changes(changes: DataFrame, root: str, name: str) -> None:
-    """Append all changes that have landed to ``root/name``."""
-    path = os.path.join(root, name)
-    (
-        changes.writeStream.format("parquet").outputMode("append").option("path", path)
-        .option("checkpointLocation", f"{path}-progress").trigger(availableNow=True).start().awaitTermination()
-    )
-
 
-def changes_of(spark: SparkSession, table: str, source: str, root: str, columns: list[str], files: int | None) -> DataFrame:
-    """Bring the log of an export's changes up to date and return it as a stream."""
-    rows = passing_rows(raw_stream(spark, table, source, files), TABLE_RULES[table])
-    changes = first_row_changes(rows, columns)
-    write_changes(changes, root, table)
-    return spark.readStream.schema(changes.schema).parquet(os.path.join(root, table))
+from tillroll.operators.metrics import top_products
+from tillroll.streaming.jobs import stream_into_store
 
 
 def stream_top_products(
@@ -69,76 +20,25 @@ def stream_top_products(
 ) -> DataFrame:
     """The five products with the largest revenue over all orders landed so far.
 
-    Units per product are a streaming aggregation, so a total also falls and
-    the five can change places.  ``products`` are the valid products; those
-    without a name are left out.
+    The five are written after each micro-batch.  ``products`` are the valid
+    products; those without a name are left out.
     """
-    changes = changes_of(spark, "shop_orders", source, root, ["product_id", "quantity"], max_files_per_trigger)
-    units = changes.groupBy("product_id").agg(
-        F.sum(F.col("sign") * F.col("quantity").try_cast("decimal(32,6)")).alias("units"), F.sum("sign").alias("orders")
-    )
-    named = products.filter("name IS NOT NULL").select(F.col("id").alias("product_id"), "name", "price")
-    path = os.path.join(root, "top-products")
-
-    def write(totals: DataFrame, batch_id: int) -> None:
-        revenue = (F.col("units").cast("double") * F.col("price")).alias("total_revenue")
-        sold = totals.filter("orders > 0").join(named, "product_id").select("product_id", "name", revenue)
-        top_k(sold, "total_revenue", "product_id").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    (
-        units.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", f"{path}-progress")
-        .trigger(availableNow=True).start().awaitTermination()
-    )
-    schema = "rank int, product_id string, name string, total_revenue double"
-    try:
-        written = spark.read.schema(f"{schema}, batch long").parquet(path)
-    except AnalysisException:  # nothing has landed yet
-        return spark.createDataFrame([], schema)
-    last = written.agg(F.max("batch")).first()[0]
-    return written.filter(F.col("batch") == F.lit(last)).drop("batch")
-
-
-def pair_changes(both: DataFrame) -> DataFrame:
-    """Changes to the pairs of an order and its shipments, from the changes of either side.
-
-    The state of an order id holds its date and the shipments that name it,
-    with no cutoff, so it doesn't matter which side lands first or how late.
-    """
-
-    def pairs(held: Counter) -> set[tuple]:
-        dates = [row[3] for row in held if row[3]]
-        return {(*row[:3], dates[0]) for row in held if row[0] and dates}
-
-    def match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        date, *sent = state.get if state.exists else (None, [], [], [])
-        held = Counter([(*shipment, None) for shipment in zip(*sent)] + [(None, None, None, date)] * (date is not None))
-        before = pairs(held)
-        for frame in frames:
-            for sign, *row in frame[["sign", "shipment_id", "carrier", "status", "date"]].itertuples(index=False):
-                held[tuple(row)] += sign  # changes come in any order, and only their sum counts
-        held = +held
-        after = pairs(held)
-        dates, shipments = [r[3] for r in held if r[3]], [r[:3] for r in held if r[0]]
-        state.update((dates[0] if dates else None, *([s[i] for s in shipments] for i in range(3))))
-        rows = [(sign, i, *key, c, s, d) for sign, new in ((-1, before - after), (1, after - before)) for i, c, s, d in new]
-        yield pd.DataFrame(rows, columns=["sign", "shipment_id", "order_id", "carrier", "status", "order_date"])
-
-    return both.groupBy("order_id").applyInPandasWithState(
-        match, f"sign int, {PAIR}", "date date, ids array<string>, carriers array<string>, statuses array<string>",
-        "append", NO_TIMEOUT,
-    )
+    derived = {"top_products": lambda orders: top_products(orders, products)}
+    top = stream_into_store(spark, "shop_orders", source, root, derived, max_files_per_trigger).read("top_products")
+    if top is None:
+        return spark.createDataFrame([], "rank int, product_id string, name string, total_revenue double")
+    return top
 
 
 def stream_order_shipment_pairs(
     spark: SparkSession, orders: str, shipments: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Every valid shipment with the valid order it names, over all rows landed so far."""
-    dated = changes_of(spark, "shop_orders", orders, root, ["date"], max_files_per_trigger)
-    sent = changes_of(spark, "shipments", shipments, root, ["order_id", "carrier", "status"], max_files_per_trigger)
-    both = sent.withColumnRenamed("id", "shipment_id").unionByName(
-        dated.withColumnRenamed("id", "order_id"), allowMissingColumns=True
-    )
-    write_changes(pair_changes(both), root, "pairs")
-    pairs = spark.read.schema(f"sign int, {PAIR}").parquet(os.path.join(root, "pairs"))
-    columns = [c for c in pairs.columns if c != "sign"]
-    return pairs.groupBy(*columns).agg(F.sum("sign").alias("sign")).filter("sign > 0").select(columns)
+    """Every valid shipment with the valid order it names, over all rows landed so far.
+
+    Both sides are kept with no cutoff, so it doesn't matter which lands first or how late.
+    """
+    dated = stream_into_store(spark, "shop_orders", orders, root, max_files_per_trigger=max_files_per_trigger).kept()
+    sent = stream_into_store(spark, "shipments", shipments, root, max_files_per_trigger=max_files_per_trigger).kept()
+    return sent.withColumnRenamed("id", "shipment_id").join(
+        dated.select(F.col("id").alias("order_id"), F.col("date").alias("order_date")), "order_id"
+    ).select("shipment_id", "order_id", "carrier", "status", "order_date")

@@ -1,12 +1,12 @@
 """Streaming jobs over landing folders of raw export files.
 
 Every job reads one or more exports with ``readStream`` and a fixed schema,
-runs each micro-batch through :class:`~tillroll.streaming.store.FirstRowStore`
+merges each micro-batch into a store (:mod:`tillroll.streaming.store`)
 in ``foreachBatch``, and records progress in a checkpoint under ``root``.
 ``trigger(availableNow=True)`` processes everything that has landed and
 stops; the same code runs continuously with a processing-time trigger.
 A stopped job restarts from its checkpoint; replayed batches rewrite the
-same partitions, so nothing is lost or counted twice.
+same folders, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,20 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import utc_date, utc_hour
-from tillroll.operators.metrics import INVALID_FIELDS
+from tillroll.operators.metrics import INVALID_FIELDS, refund_reason_analysis, shipping_performance
 from tillroll.sources.raw import RAW_TABLES, raw_schema
-from tillroll.streaming.store import FirstRowStore, displaced_rows, has_data
+from tillroll.streaming.store import FirstRowStore, Quarantine, batches, write_batch
 
 
 def raw_stream(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export files under ``source`` as a stream, with each row's storage position."""
+    """The export files under ``source`` as a stream."""
     reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(source)
-    return df.select(
-        "*", F.col("_metadata.file_path").alias("_row_file"), F.col("_metadata.row_index").alias("_row_pos")
-    )
+    return reader.parquet(source)
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -61,10 +58,6 @@ def stream_into_store(
     return store
 
 
-def _sum_buckets(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
 def stream_clean_orders(spark: SparkSession, source: str, root: str, max_files_per_trigger=None) -> DataFrame:
     """Keep the valid-orders table current; returns it (one row per id)."""
     store = stream_into_store(spark, "shop_orders", source, root, max_files_per_trigger=max_files_per_trigger)
@@ -74,29 +67,15 @@ def stream_clean_orders(spark: SparkSession, source: str, root: str, max_files_p
 STATUS_COUNTS = ["total_shipments", "on_time_deliveries", "delayed_shipments", "undelivered_shipments"]
 
 
-def _carrier_counts(kept: DataFrame, passing: DataFrame) -> DataFrame:
-    return kept.groupBy("bucket", "carrier").agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        F.count_if(F.col("status") == "Delivered").alias("on_time_deliveries"),
-        F.count_if(F.col("status") == "Delayed").alias("delayed_shipments"),
-        F.count_if(F.col("status") == "Unknown").alias("undelivered_shipments"),
-    )
-
-
 def stream_shipping_performance(spark: SparkSession, source: str, root: str, max_files_per_trigger=None) -> DataFrame:
-    store = stream_into_store(spark, "shipments", source, root, {"by_carrier": _carrier_counts}, max_files_per_trigger)
+    store = stream_into_store(spark, "shipments", source, root, {"by_carrier": shipping_performance}, max_files_per_trigger)
     by_carrier = store.read("by_carrier")
     if by_carrier is None:
         return spark.createDataFrame([], "carrier string, " + ", ".join(f"{c} bigint" for c in STATUS_COUNTS))
-    return _sum_buckets(by_carrier, ["carrier"], STATUS_COUNTS).select(
-        "carrier", *[F.col(c).cast("long").alias(c) for c in STATUS_COUNTS]
-    )
+    return by_carrier
 
 
-def _reason_totals(kept: DataFrame, passing: DataFrame) -> DataFrame:
-    return kept.filter(F.col("reason").isNotNull()).groupBy("bucket", "reason").agg(
-        F.count(F.lit(1)).alias("total_returns"), F.sum("refund_amount").alias("total_refund_amount")
-    )
+_reason_totals = refund_reason_analysis
 
 
 def stream_refund_reasons(spark: SparkSession, source: str, root: str, max_files_per_trigger=None) -> DataFrame:
@@ -104,18 +83,7 @@ def stream_refund_reasons(spark: SparkSession, source: str, root: str, max_files
     by_reason = store.read("by_reason")
     if by_reason is None:
         return spark.createDataFrame([], "reason string, total_returns bigint, total_refund_amount double")
-    return _sum_buckets(by_reason, ["reason"], ["total_returns", "total_refund_amount"]).select(
-        "reason", F.col("total_returns").cast("long"), "total_refund_amount"
-    )
-
-
-def _batch_partition_writer(path: str, fn: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fn(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(path)
-
-    return write
+    return by_reason
 
 
 def stream_data_quality_counts(spark: SparkSession, sources: dict[str, str], root: str, max_files_per_trigger=None) -> DataFrame:
@@ -125,7 +93,7 @@ def stream_data_quality_counts(spark: SparkSession, sources: dict[str, str], roo
         seen_path = os.path.join(root, table, "seen")
         store = stream_into_store(
             spark, table, sources[table], root, max_files_per_trigger=max_files_per_trigger,
-            on_batch=_batch_partition_writer(seen_path, lambda b: b.agg(F.count(F.lit(1)).alias("rows"))),
+            on_batch=lambda batch, n, path=seen_path: write_batch(batch.agg(F.count(F.lit(1)).alias("rows")), path, n),
         )
         seen = spark.read.parquet(seen_path).agg(F.sum("rows").alias("n")).select(F.lit(table).alias("t"), "n")
         kept = store.kept().agg(F.count(F.lit(1)).alias("k")).select(F.lit(table).alias("t"), F.col("k").alias("n"))
@@ -144,16 +112,15 @@ def stream_quarantine(spark: SparkSession, sources: dict[str, str], root: str, m
     """Rejected rows of all five exports: failed rules as they arrive, displaced duplicates as they happen."""
     out = None
     for table in RAW_TABLES:
-        store = stream_into_store(
-            spark, table, sources[table], root, {"displaced": displaced_rows}, max_files_per_trigger
+        quarantine = Quarantine(spark, os.path.join(root, table), table)
+        run_until_caught_up(
+            raw_stream(spark, table, sources[table], max_files_per_trigger), quarantine.merge,
+            os.path.join(root, table, "_checkpoint"),
         )
-        rows = []
-        for name in ("failed", "displaced"):
-            df = store.read(name)
-            if df is not None:
-                rows.append(df.select(F.lit(table).alias("table_name"), "rec_no", "first_rule"))
-        for r in rows:
-            out = r if out is None else out.unionByName(r)
+        rows = quarantine.rows()
+        if rows is not None:
+            rows = rows.select(F.lit(table).alias("table_name"), "rec_no", "first_rule")
+            out = rows if out is None else out.unionByName(rows)
     if out is None:
         return spark.createDataFrame([], "table_name string, rec_no bigint, first_rule string")
     return out
@@ -165,17 +132,16 @@ def stream_hourly_load_volume(spark: SparkSession, sources: dict[str, str], root
     for table in RAW_TABLES:
         path = os.path.join(root, table, "volume")
 
-        def per_file(batch: DataFrame) -> DataFrame:
-            return batch.groupBy(utc_hour("loaded_at").alias("hour_start"), "src_file").agg(
-                F.count(F.lit(1)).alias("rows")
-            )
+        def count(batch: DataFrame, batch_id: int, path: str = path) -> None:
+            per_file = batch.groupBy(utc_hour("loaded_at").alias("hour_start"), "src_file")
+            write_batch(per_file.agg(F.count(F.lit(1)).alias("rows")), path, batch_id)
 
         run_until_caught_up(
             raw_stream(spark, table, sources[table], max_files_per_trigger),
-            _batch_partition_writer(path, per_file),
+            count,
             os.path.join(root, table, "_volume_checkpoint"),
         )
-        if not has_data(spark, path):
+        if not batches(spark, path):
             continue
         part = (
             spark.read.parquet(path)
@@ -190,10 +156,10 @@ def stream_hourly_load_volume(spark: SparkSession, sources: dict[str, str], root
 def _daily_late(products: DataFrame, late_after_days: int):
     prices = products.select(F.col("id").alias("product_id"), "price")
 
-    def derive(kept: DataFrame, passing: DataFrame) -> DataFrame:
+    def derive(kept: DataFrame) -> DataFrame:
         late = F.datediff(utc_date("loaded_at"), F.col("date")) > late_after_days
         revenue = F.col("quantity") * F.col("price")
-        return kept.join(prices, "product_id", "left").groupBy("bucket", "date").agg(
+        return kept.join(prices, "product_id", "left").groupBy("date").agg(
             F.count_if(~late).alias("on_time_orders"),
             F.count_if(late).alias("late_orders"),
             F.coalesce(F.sum(F.when(~late, revenue)), F.lit(0.0)).alias("on_time_revenue"),
@@ -210,13 +176,9 @@ def stream_daily_revenue_late(
     store = stream_into_store(
         spark, "shop_orders", source, root, {"daily": _daily_late(products, late_after_days)}, max_files_per_trigger
     )
-    cols = ["on_time_orders", "late_orders", "on_time_revenue", "late_revenue"]
     daily = store.read("daily")
     if daily is None:
         return spark.createDataFrame(
             [], "date date, on_time_orders bigint, late_orders bigint, on_time_revenue double, late_revenue double"
         )
-    summed = _sum_buckets(daily, ["date"], cols)
-    return summed.select(
-        "date", F.col("on_time_orders").cast("long"), F.col("late_orders").cast("long"), "on_time_revenue", "late_revenue"
-    )
+    return daily
