@@ -2,10 +2,11 @@
 
 from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
-from tillroll.streaming.jobs import _reason_totals
+from tillroll.streaming.jobs import _reason_totals, side_by_side
 from tillroll.streaming.store import FirstRowStore, Quarantine
 
 IDS = [f"{i:08x}-0000-4000-8000-000000000000" for i in range(9)]
@@ -71,3 +72,8 @@ def test_quarantine_keeps_one_copy_whatever_lands(spark, scratch):
     for number, (rows, aside) in enumerate(zip(deliveries, expected)):
         quarantine.merge(batch(spark, str(number), *rows), number)
         assert sorted(r.rec_no for r in quarantine.rows().collect()) == aside
+
+
+def test_streams_of_several_exports_run_at_the_same_time():
+    both = Barrier(2, timeout=20)
+    assert sorted(side_by_side(lambda table: both.wait(), ["refunds", "shipments"]).values()) == [0, 1]

@@ -12,7 +12,8 @@ same folders, so nothing is lost or counted twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
+def side_by_side(run: Callable[[str], object], tables: Iterable[str]) -> dict[str, object]:
+    """Run the streams of several exports at the same time; returns each one's result."""
+    tables = list(tables)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return dict(zip(tables, pool.map(run, tables)))
+
+
 def stream_into_store(
     spark: SparkSession, table: str, source: str, root: str, derived=None, max_files_per_trigger: int | None = None,
     on_batch: Callable[[DataFrame, int], None] | None = None,
@@ -88,15 +96,19 @@ def stream_refund_reasons(spark: SparkSession, source: str, root: str, max_files
 
 def stream_data_quality_counts(spark: SparkSession, sources: dict[str, str], root: str, max_files_per_trigger=None) -> DataFrame:
     """The five invalid-record counts: rows seen minus valid rows kept, per export."""
-    parts = []
-    for table in RAW_TABLES:
-        seen_path = os.path.join(root, table, "seen")
-        store = stream_into_store(
+
+    def run(table: str) -> FirstRowStore:
+        return stream_into_store(
             spark, table, sources[table], root, max_files_per_trigger=max_files_per_trigger,
-            on_batch=lambda batch, n, path=seen_path: write_batch(batch.agg(F.count(F.lit(1)).alias("rows")), path, n),
+            on_batch=lambda batch, n: write_batch(
+                batch.agg(F.count(F.lit(1)).alias("rows")), os.path.join(root, table, "seen"), n
+            ),
         )
-        seen = spark.read.parquet(seen_path).agg(F.sum("rows").alias("n")).select(F.lit(table).alias("t"), "n")
-        kept = store.kept().agg(F.count(F.lit(1)).alias("k")).select(F.lit(table).alias("t"), F.col("k").alias("n"))
+
+    parts = []
+    for table, store in side_by_side(run, RAW_TABLES).items():
+        seen = spark.read.parquet(os.path.join(root, table, "seen")).agg(F.sum("rows").alias("n")).select(F.lit(table).alias("t"), "n")
+        kept = store.ids().agg(F.count(F.lit(1)).alias("k")).select(F.lit(table).alias("t"), F.col("k").alias("n"))
         parts.append(seen.select("t", F.coalesce("n", F.lit(0)).alias("n")))
         parts.append(kept.select("t", (-F.col("n")).alias("n")))
     tagged = parts[0]
@@ -110,13 +122,17 @@ def stream_data_quality_counts(spark: SparkSession, sources: dict[str, str], roo
 
 def stream_quarantine(spark: SparkSession, sources: dict[str, str], root: str, max_files_per_trigger=None) -> DataFrame:
     """Rejected rows of all five exports: failed rules as they arrive, displaced duplicates as they happen."""
-    out = None
-    for table in RAW_TABLES:
+
+    def run(table: str) -> Quarantine:
         quarantine = Quarantine(spark, os.path.join(root, table), table)
         run_until_caught_up(
             raw_stream(spark, table, sources[table], max_files_per_trigger), quarantine.merge,
             os.path.join(root, table, "_checkpoint"),
         )
+        return quarantine
+
+    out = None
+    for table, quarantine in side_by_side(run, RAW_TABLES).items():
         rows = quarantine.rows()
         if rows is not None:
             rows = rows.select(F.lit(table).alias("table_name"), "rec_no", "first_rule")
@@ -128,11 +144,11 @@ def stream_quarantine(spark: SparkSession, sources: dict[str, str], root: str, m
 
 def stream_hourly_load_volume(spark: SparkSession, sources: dict[str, str], root: str, max_files_per_trigger=None) -> DataFrame:
     """Rows and distinct landing files per export and UTC hour of loaded_at; late rows count in their hour."""
-    out = None
-    for table in RAW_TABLES:
+
+    def run(table: str) -> str:
         path = os.path.join(root, table, "volume")
 
-        def count(batch: DataFrame, batch_id: int, path: str = path) -> None:
+        def count(batch: DataFrame, batch_id: int) -> None:
             per_file = batch.groupBy(utc_hour("loaded_at").alias("hour_start"), "src_file")
             write_batch(per_file.agg(F.count(F.lit(1)).alias("rows")), path, batch_id)
 
@@ -141,6 +157,10 @@ def stream_hourly_load_volume(spark: SparkSession, sources: dict[str, str], root
             count,
             os.path.join(root, table, "_volume_checkpoint"),
         )
+        return path
+
+    out = None
+    for table, path in side_by_side(run, RAW_TABLES).items():
         if not batches(spark, path):
             continue
         part = (
