@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.metrics import top_products
-from tillroll.streaming.jobs import stream_into_store
+from tillroll.streaming.jobs import side_by_side, stream_into_store
 
 
 def stream_top_products(
@@ -37,8 +37,10 @@ def stream_order_shipment_pairs(
 
     Both sides are kept with no cutoff, so it doesn't matter which lands first or how late.
     """
-    dated = stream_into_store(spark, "shop_orders", orders, root, max_files_per_trigger=max_files_per_trigger).kept()
-    sent = stream_into_store(spark, "shipments", shipments, root, max_files_per_trigger=max_files_per_trigger).kept()
+    sources = {"shop_orders": orders, "shipments": shipments}
+    dated, sent = side_by_side(
+        lambda t: stream_into_store(spark, t, sources[t], root, max_files_per_trigger=max_files_per_trigger).kept(), sources
+    ).values()
     return sent.withColumnRenamed("id", "shipment_id").join(
         dated.select(F.col("id").alias("order_id"), F.col("date").alias("order_date")), "order_id"
     ).select("shipment_id", "order_id", "carrier", "status", "order_date")
