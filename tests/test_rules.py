@@ -77,3 +77,15 @@ def test_labels(spark):
     df = spark.createDataFrame([(1234.0, 0.25, 1234.5)], "a double, b double, c double")
     row = df.select(L.thousands(F.col("a")), L.percent_one_decimal(F.col("b")), L.dollars(F.col("c"))).first()
     assert tuple(row) == ("1,234", "0.2%", "$1,234.50")
+
+
+def test_scrub_keeps_clean_texts_and_repairs_all_others(spark):
+    clean = ["2024-05-01 10:00", "a  b", "-fedex", "a/b:c"]
+    assert values(spark, clean, RP.scrub) == clean
+    dirty = [" a  b ", "\ta\tb\n", ". a", "a .", " é ", " ", "12.34", None, "NaN"]
+    assert values(spark, dirty, RP.scrub) == ["a  b", "ab", " a", "a ", "", "", "1234", None, None]
+
+
+def test_uuid_takes_hex_digits_only(spark):
+    bad = ["é" * 32, "é" * 16, "0" * 31 + "g", "0" * 31 + "é", "0" * 33]
+    assert values(spark, [*bad, "aF" * 16], R.is_uuid) == [False] * len(bad) + [True]
