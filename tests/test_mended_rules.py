@@ -9,6 +9,7 @@ from tillroll.operators.metrics import refund_reason_canonical
 from tillroll.operators.order_facts import order_facts
 from tillroll.operators.ordering import global_positions
 from tillroll.operators.product_history import product_history
+from tillroll.operators.validation import keep_first
 from tillroll.plans.repair_job import repair_refunds
 from tillroll.plans.storage_jobs import upsert_customer_dimension
 from tillroll.sources.csv import read_written_csv, write_csv
@@ -96,3 +97,11 @@ def test_product_versions_open_only_on_change(spark):
     found = product_history(spark.createDataFrame(rows + rows[:1], schema)).orderBy("version").collect()
     assert [(r.version, r.price, r.valid_from, r.valid_to) for r in found] == [
         (1, 5.0, times[0], times[2]), (2, 6.0, times[2], times[3]), (3, 5.0, times[3], None)]
+
+
+def test_first_rows_are_sorted_once_behind_the_shuffle(spark):
+    rows = spark.createDataFrame([(3, "a", "x"), (1, "a", "y"), (1, "a", "y"), (2, None, "z"), (4, None, "w")], "rec_no long, id string, v string")
+    first = keep_first(rows)
+    assert sorted(tuple(r) for r in first.collect()) == [(1, "a", "y"), (2, None, "z")]
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" not in plan and first.columns == rows.columns
